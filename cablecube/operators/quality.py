@@ -60,14 +60,40 @@ def duplicate_values(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
+def missing_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct non-NULL values of ``child.column`` absent from the parent.
+
+    Child values are made distinct first (combined map-side), so a value
+    carried by a third of the rows is one row before it meets the parent.
+    """
+    values = child.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    parent_keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    return values.join(parent_keys, F.col("_value") == F.col("_pk"), "left_anti")
+
+
+def flag_missing(child: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's non-NULL reference has no parent row.
+
+    Only the (usually tiny) set of missing values is joined back to the
+    child rows; the optimizer broadcasts it when it is small.
+    """
+    missing = missing_values(child, column, parent, parent_column).select(F.col("_value"), F.lit(True).alias(flag))
+    joined = child.join(missing, child[column] == missing["_value"], "left").drop("_value")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def missing_references(child: DataFrame, table: str, key: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference is absent from the parent."""
-    parent_keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    refs = child.select(F.col(key).cast("bigint").alias("row_key"), F.col(column).cast("bigint").alias("missing_value"))
+    missing = missing_values(child, column, parent, parent_column)
+    refs = child.select(F.col(key).cast("bigint").alias("row_key"), F.col(column).alias("_ref"))
     return (
-        refs.where(F.col("missing_value").isNotNull())
-        .join(parent_keys, F.col("missing_value") == F.col("_pk"), "left_anti")
-        .select(F.lit(table).alias("table_name"), F.lit(f"fk:{column}").alias("rule"), "row_key", "missing_value")
+        refs.join(missing, F.col("_ref") == F.col("_value"), "inner")
+        .select(
+            F.lit(table).alias("table_name"),
+            F.lit(f"fk:{column}").alias("rule"),
+            "row_key",
+            F.col("_ref").cast("bigint").alias("missing_value"),
+        )
         .distinct()
     )
 
