@@ -110,10 +110,10 @@ class TableStore:
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
 
-    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, partition_by=None) -> str:
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, partition_by=None, **options) -> str:
         version = _new_version()
         folder = os.path.join(self._table_dir(name), f"v-{version}")
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**{k: str(v) for k, v in options.items()})
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
@@ -121,9 +121,11 @@ class TableStore:
         commit.coalesce(1).write.mode("append").parquet(self._log_dir(name))
         return folder
 
-    def replace(self, name: str, df: DataFrame, tag: str | None = None, partition_by=None) -> DataFrame:
-        """Write ``df`` as the table's new full content and return it as stored."""
-        self._write(name, df, "replace", tag, partition_by)
+    def replace(self, name: str, df: DataFrame, tag: str | None = None, partition_by=None, **options) -> DataFrame:
+        """Write ``df`` as the table's new full content and return it as stored.
+
+        Extra keyword arguments are Parquet writer options."""
+        self._write(name, df, "replace", tag, partition_by, **options)
         return self.read(name, df.schema if not partition_by else None)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
