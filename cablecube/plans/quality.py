@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +137,8 @@ def run_quality_checks(store: TableStore, tables: dict[str, DataFrame], as_of=DE
     ``fail_on`` names rules that must have no violations; the run fails
     after writing if any of them has.
     """
-    stored = [store.replace(f"violations_{name}", df) for name, df in quality_checks(tables, as_of).items()]
+    with store.batch():
+        stored = [store.replace(f"violations_{name}", df) for name, df in quality_checks(tables, as_of).items()]
     summary = violation_counts(*stored)
     if fail_on:
         assert_no_violations(_union([s.select("table_name", "rule") for s in stored]), fail_on)
@@ -166,11 +168,10 @@ def email_duplicates_ci(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------- operational load
 
 
-def quarantine_split(name: str, raw: DataFrame, parents: dict[str, DataFrame], as_of=DEFAULT_AS_OF):
-    """Split a table's distinct rows into clean rows and quarantined rows.
+def checked_rows(name: str, raw: DataFrame, parents: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A table's distinct rows with ``_failed``, the names of the rules they break.
 
-    Quarantined rows carry the table name, their key and the failed rules.
-    Reference rules test against the distinct input rows of the parent.
+    Reference rules test against the parent's keys in the input.
     """
     rows = raw.distinct()
     key = primary_key(name)
@@ -186,15 +187,27 @@ def quarantine_split(name: str, raw: DataFrame, parents: dict[str, DataFrame], a
             rows = flag_missing(rows, column, parents[parent], parent_col, flag)
             rules.append((f"fk:{column}", F.col(flag)))
             flags.append(flag)
-    checked = rows.withColumn("_failed", failed_rules(rules)).drop(*flags)
+    return rows.withColumn("_failed", failed_rules(rules)).drop(*flags)
+
+
+def split_checked(name: str, checked: DataFrame):
+    """Clean rows (declared columns) and quarantined rows (table, key, rules)."""
     columns = OPERATIONAL_SCHEMAS[name].fieldNames()
     clean = checked.where(F.size("_failed") == 0).select(*columns)
     quarantined = checked.where(F.size("_failed") > 0).select(
-        F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("row_key"), F.col("_failed").alias("failed_rules"), *columns
+        F.lit(name).alias("table_name"),
+        F.col(primary_key(name)).cast("bigint").alias("row_key"),
+        F.col("_failed").alias("failed_rules"),
+        *columns,
     )
     return clean, quarantined
 
 
+def quarantine_split(name: str, raw: DataFrame, parents: dict[str, DataFrame], as_of=DEFAULT_AS_OF):
+    """Split a table's distinct rows into clean rows and quarantined rows."""
+    return split_checked(name, checked_rows(name, raw, parents, as_of))
+
+
 def load_operational(
     spark: SparkSession,
     source_dir: str,
@@ -208,24 +221,32 @@ def load_operational(
     rows go to ``<namespace>_quarantine``. A re-run replaces every table.
     """
     raw = scan_tables(spark, source_dir, TABLES)
-    parents = {name: df.distinct() for name, df in raw.items()}
+    parents = {name: df.select(primary_key(name)) for name, df in raw.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}_quarantine")
     stats = []
+    with store.batch():
+        for name in TABLES:
+            # Both outputs come from one evaluation of the checks.
+            checked = checked_rows(name, raw[name], parents, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+            clean, quarantined = split_checked(name, checked)
+            stored = store.replace(name, clean)
+            held = store.replace(f"quarantine_{name}", quarantined)
+            stats.append((name, raw[name].count(), stored.count(), held.count()))
+            checked.unpersist()
     for name in TABLES:
-        clean, quarantined = quarantine_split(name, raw[name], parents, as_of)
-        stored = store.replace(name, clean)
-        held = store.replace(f"quarantine_{name}", quarantined)
         _register(spark, f"{namespace}.{name}", store.live_folders(name)[0], OPERATIONAL_SCHEMAS[name])
-        _register(spark, f"{namespace}_quarantine.{name}", store.live_folders(f"quarantine_{name}")[0], held.schema)
-        stats.append((name, raw[name].count(), stored.count(), held.count()))
+        _register(spark, f"{namespace}_quarantine.{name}", store.live_folders(f"quarantine_{name}")[0], None)
     return spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
 
 def _register(spark: SparkSession, table: str, folder: str, schema) -> None:
     """Point a catalog table at a written folder (external table)."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+    if schema is None:
+        spark.catalog.createTable(table, path=folder, source="parquet")
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
 
 
 def operational_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

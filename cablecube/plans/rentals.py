@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cablecube.functions.dates import month_diff, month_start
 from cablecube.operators.joins import skew_join
@@ -171,7 +172,7 @@ def write_clustered_rentals(store: TableStore, rentals: DataFrame, name: str = "
         "order_month", "subscriber_id", "order_id"
     )
     store.replace(name, clustered, partition_by=["order_month"], maxRecordsPerFile=max_records_per_file)
-    schema = OPERATIONAL_SCHEMAS["rentals"].add("order_month", "date")
+    schema = StructType([*OPERATIONAL_SCHEMAS["rentals"].fields, StructField("order_month", DateType(), True)])
     return store.read(name, schema)
 
 

@@ -96,7 +96,8 @@ def subscription_status_split(spark: SparkSession, source_dir: str) -> DataFrame
     subs = scan_tables(spark, source_dir, ["subscriptions"])["subscriptions"]
     routed, outputs = subscription_routes(subs)
     store = TableStore(spark, fresh_folder(spark, "subscription_routes"))
-    stored = [store.replace(f"subscriptions_{name}", df).select("subscription_id", "route") for name, df in outputs.items()]
+    with store.batch():
+        stored = [store.replace(f"subscriptions_{name}", df).select("subscription_id", "route") for name, df in outputs.items()]
     result = stored[0]
     for df in stored[1:]:
         result = result.unionByName(df)

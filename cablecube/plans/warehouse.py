@@ -201,8 +201,10 @@ def load_dim_channel_group(store: TableStore, groups: DataFrame, existing: DataF
 def load_dim_movie(store: TableStore, movies: DataFrame, mode: str = "skip", tag=None) -> DataFrame:
     """Append fitting, unseen movies; rejected rows go to ``dim_movie_rejects``."""
     current = store.read_or_empty("dim_movie", WAREHOUSE_SCHEMAS["dim_movie"])
-    store.replace("dim_movie_rejects", movie_rejects(movies), tag)
-    return store.append("dim_movie", dim_movie_rows(movies, current, mode), tag)
+    with store.batch():
+        store.replace("dim_movie_rejects", movie_rejects(movies), tag)
+        stored = store.append("dim_movie", dim_movie_rows(movies, current, mode), tag)
+    return stored
 
 
 def load_dim_payment_method(store: TableStore, payments: DataFrame, tag=None) -> DataFrame:
@@ -237,8 +239,10 @@ def load_fact_payments(store: TableStore, payments: DataFrame, invoices: DataFra
     """Reload the payment fact; the method dimension is built or extended first."""
     methods = load_dim_payment_method(store, payments, tag)
     fact, rejects = fact_payments_rows(payments, invoices, methods, trim)
-    store.replace("fact_payments_rejects", rejects, tag)
-    return store.replace("fact_payments", fact, tag)
+    with store.batch():
+        store.replace("fact_payments_rejects", rejects, tag)
+        stored = store.replace("fact_payments", fact, tag)
+    return stored
 
 
 SOURCE_TABLES = (

@@ -12,18 +12,20 @@ mount). ``shared_root`` takes it from the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 _COMMIT_SCHEMA = StructType(
     [
+        StructField("table", StringType(), False),
         StructField("version", StringType(), False),
         StructField("kind", StringType(), False),
         StructField("folder", StringType(), False),
@@ -66,20 +68,32 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Commit logs read or written through this instance. One writer per
+        # root is assumed, so the cached log stays current.
+        self._logs: dict[str, list] | None = None
+        self._pending: list[tuple] | None = None
 
     def _table_dir(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _log_dir(self, name: str) -> str:
-        return os.path.join(self.root, name, "_commits")
+    def _log_dir(self) -> str:
+        return os.path.join(self.root, "_commits")
+
+    def _all_commits(self) -> dict[str, list]:
+        """Every table's commit entries, read once per store instance."""
+        if self._logs is None:
+            logs: dict[str, list] = {}
+            try:
+                for row in self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_dir()).collect():
+                    logs.setdefault(row.table, []).append(row)
+            except AnalysisException:
+                pass
+            self._logs = {t: sorted(rows, key=lambda r: r.version) for t, rows in logs.items()}
+        return self._logs
 
     def commits(self, name: str) -> list:
         """The commit log of a table, oldest first (small: one row per write)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_dir(name))
-            return sorted(log.collect(), key=lambda r: r.version)
-        except AnalysisException:
-            return []
+        return self._all_commits().get(name, [])
 
     def live_folders(self, name: str) -> list[str]:
         folders: list[str] = []
@@ -117,10 +131,38 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        commit = self.spark.createDataFrame([(version, kind, folder, tag)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._log_dir(name))
+        entry = (name, version, kind, folder, tag)
+        logs = self._all_commits()
+        if self._pending is not None:
+            self._pending.append(entry)
+        else:
+            self._commit([entry])
+        logs[name] = logs.get(name, []) + [Row(table=name, version=version, kind=kind, folder=folder, tag=tag)]
         return folder
 
+    def _commit(self, entries: list[tuple]) -> None:
+        """Append commit entries to the log in one small file (atomic on commit)."""
+        if entries:
+            self.spark.createDataFrame(entries, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_dir())
+
+    @contextlib.contextmanager
+    def batch(self):
+        """Commit every write made inside the block together at its end.
+
+        Data folders are written as the block runs; the commit entries are
+        appended only when the block completes, so a failure inside it
+        leaves every table at its previous version.
+        """
+        self._pending = []
+        try:
+            yield self
+            pending, self._pending = self._pending, None
+            self._commit(pending)
+        finally:
+            if self._pending is not None:
+                self._logs = None
+            self._pending = None
+
     def replace(self, name: str, df: DataFrame, tag: str | None = None, partition_by=None, **options) -> DataFrame:
         """Write ``df`` as the table's new full content and return it as stored.
 
@@ -135,11 +177,4 @@ class TableStore:
 
     def tables(self) -> list[str]:
         """Names of the tables that have at least one committed version."""
-        try:
-            files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(
-                os.path.join(self.root, "*", "_commits")
-            )
-        except AnalysisException:
-            return []
-        names = files.select(F.regexp_extract("path", r"/([^/]+)/_commits/[^/]+$", 1).alias("t")).distinct()
-        return sorted(r.t for r in names.collect())
+        return sorted(name for name in self._all_commits() if self.live_folders(name))
