@@ -359,3 +359,42 @@ OPERATIONAL_LOAD_SQL = " UNION ALL ".join(
     f"FROM (SELECT ({' OR '.join(_operational_conditions(t))}) AS bad FROM (SELECT DISTINCT * FROM {t}) r)"
     for t in TABLES
 )
+
+
+def insert_checked(
+    store: TableStore,
+    table: str,
+    rows: DataFrame,
+    key_start: int | None = None,
+    as_of=None,
+    parents: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Insert rows into an operational table with its constraints checked.
+
+    Omitted columns take their declared defaults; when ``key_start`` is
+    given, the first column is numbered densely after it (an identity
+    column). The insert fails, writing nothing, if any inserted row breaks a
+    NOT NULL, length, value or (given ``parents``) reference rule, or
+    repeats an existing or inserted key.
+    """
+    from cablecube.operators.convert import apply_defaults
+    from cablecube.operators.keys import assign_dense_keys
+
+    key = primary_key(table)
+    shaped = rows
+    if key_start is not None:
+        shaped = assign_dense_keys(rows.drop(key) if key in rows.columns else rows, [c for c in rows.columns if c != key], key, key_start)
+    shaped = apply_defaults(shaped, table, as_of)
+    checked = checked_rows(table, shaped, parents or {}, as_of or DEFAULT_AS_OF) if parents else shaped.withColumn(
+        "_failed",
+        failed_rules(
+            not_null_rules((key, *REQUIRED_COLUMNS.get(table, ())))
+            + max_length_rules(TEXT_LIMITS.get(table, {}))
+            + business_rules(table, as_of or DEFAULT_AS_OF)
+        ),
+    )
+    assert_no_violations(checked.where(F.size("_failed") > 0).select(F.lit(table).alias("table_name"), F.explode("_failed").alias("rule")))
+    existing = store.read_or_empty(table, OPERATIONAL_SCHEMAS[table])
+    combined = existing.select(key).unionByName(shaped.select(key))
+    assert_no_violations(duplicate_values(combined, table, key))
+    return store.append(table, shaped)
