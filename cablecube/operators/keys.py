@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cablecube.sources.store import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -35,6 +37,7 @@ def assign_dense_keys(
     ``order_cols`` must be unique per row for the numbering to be repeatable.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order_cols)

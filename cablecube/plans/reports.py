@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cablecube.operators.keys import assign_dense_keys
 from cablecube.operators.split import conditional_split
 from cablecube.plans.facts import distinct_orders
-from cablecube.sources.store import TableStore, fresh_folder
+from cablecube.sources.store import TableStore, ensure_checkpoint_dir, fresh_folder
 from cablecube.sources.tables import scan_tables
 
 
@@ -123,6 +123,7 @@ def late_arrivals_of(rentals: DataFrame, num_ranges: int | None = None) -> DataF
     table of per-range maxima.
     """
     spark = rentals.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = (
         distinct_orders(rentals)

@@ -39,16 +39,22 @@ def shared_root(spark: SparkSession) -> str:
 
     In local mode an unset setting is filled with a fresh private folder, so
     that tests and single-machine runs work; on a cluster it must be set.
+    The same folder serves ``DataFrame.checkpoint``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.removeprefix("file:")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="cablecube-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="cablecube-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.removeprefix("file:")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have their shared folder."""
+    shared_root(spark)
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
