@@ -107,3 +107,83 @@ def drill_across(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
     merged = [F.coalesce(left[k], r[f"_r_{k}"]).alias(k) for k in keys]
     rest = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
     return joined.select(*merged, *rest)
+
+
+# ------------------------------------------------------------ generic query
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension related to a fact through ``fact_key``.
+
+    ``table`` holds the members keyed by ``key``; repeated keys are cut to
+    one row (the smallest attribute tuple) before joining, so a fact never
+    fans out. ``attributes``
+    maps attribute names to columns of that table. A dimension without a
+    table derives its attributes from the fact key itself (the calendar
+    from a yyyymmdd key).
+    """
+
+    name: str
+    fact_key: str
+    attributes: dict
+    table: DataFrame | None = None
+    key: str | None = None
+
+
+class Cube:
+    """Measures of one fact along its related dimensions."""
+
+    def __init__(self, fact: DataFrame, measures, dimensions: list[Dimension]):
+        self.fact = fact
+        self.measures = {m.name: m for m in measures}
+        self.dimensions = dimensions
+
+    def _dimension_of(self, attribute: str) -> Dimension:
+        for dim in self.dimensions:
+            if attribute in dim.attributes:
+                return dim
+        raise KeyError(f"no related dimension has attribute {attribute!r}")
+
+    def query(self, by=(), measures=None, where=None, totals: str | None = None, unknown: bool = False) -> DataFrame:
+        """Aggregate ``measures`` by the attributes ``by``.
+
+        ``where`` maps attributes to allowed member values (a slice);
+        ``totals`` is ``None``, ``"rollup"`` (subtotals along ``by`` in
+        order) or ``"cube"`` (all subtotals), with ``grouping_<attr>`` flags
+        telling subtotals from NULL members. With ``unknown``, facts whose
+        key finds no member stay in, under NULL attributes and
+        ``unknown_<dimension>`` true.
+        """
+        chosen = [self.measures[m] for m in (measures or list(self.measures))]
+        where = where or {}
+        needed = list(dict.fromkeys([*by, *where]))
+        dims = list(dict.fromkeys(self._dimension_of(a).name for a in needed))
+        dims = [d for d in self.dimensions if d.name in dims]
+        derived = {a: c for d in dims if d.table is None for a, c in d.attributes.items() if a in needed}
+        grain = [d.fact_key for d in dims if d.table is not None]
+        partial = aggregate(self.fact, [*grain, *[c.alias(a) for a, c in derived.items()]], chosen)
+        for dim in dims:
+            if dim.table is None:
+                continue
+            attrs = {a: c for a, c in dim.attributes.items() if a in needed and a != dim.fact_key}
+            cols = [(F.col(c) if isinstance(c, str) else c).alias(a) for a, c in attrs.items()]
+            member = F.min(F.struct(*cols)) if cols else F.lit(None)
+            members = dim.table.groupBy(F.col(dim.key).alias("_member_key")).agg(member.alias("_m"))
+            members = members.select("_member_key", *[F.col(f"_m.{a}").alias(a) for a in attrs])
+            for a in attrs:
+                if a in where:
+                    members = members.where(F.col(a).isin(list(where[a])))
+            members = members.withColumn(f"_found_{dim.name}", F.lit(True))
+            how = "left" if unknown and not any(a in where for a in attrs) else "inner"
+            partial = partial.join(members, partial[dim.fact_key] == members["_member_key"], how).drop("_member_key")
+            partial = partial.withColumn(f"unknown_{dim.name}", F.col(f"_found_{dim.name}").isNull()).drop(f"_found_{dim.name}")
+        for a, values in where.items():
+            if a in derived:
+                partial = partial.where(F.col(a).isin(list(values)))
+        keys = list(by) + ([f"unknown_{d.name}" for d in dims if d.table is not None] if unknown else [])
+        if totals is None:
+            return reaggregate(partial, keys, chosen)
+        grouped = partial.rollup(*keys) if totals == "rollup" else partial.cube(*keys)
+        flags = [(F.grouping(a) == 1).alias(f"grouping_{a}") for a in keys]
+        return grouped.agg(*[m.from_partials() for m in chosen], *flags)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cablecube.operators.cube import (
     ORDER_MEASURES,
+    Cube,
+    Dimension,
     PAYMENT_MEASURES,
     SUM_TYPE,
     aggregate,
@@ -57,6 +59,70 @@ def _orders_by_movie(rentals: DataFrame, *grain) -> DataFrame:
     return aggregate(distinct_orders(rentals), ["movie_id", *grain], ORDER_MEASURES)
 
 
+# ------------------------------------------------------------ cube models
+
+
+def calendar_dimension(fact_key: str = "date_key") -> Dimension:
+    """Calendar attributes derived from a yyyymmdd fact key."""
+    return Dimension(
+        "date",
+        fact_key,
+        {
+            "date_key": F.col(fact_key),
+            "full_date": F.to_date(F.col(fact_key).cast("string"), "yyyyMMdd"),
+            "year": _key_year(fact_key),
+            "quarter": _key_quarter(fact_key),
+            "month": _key_month(fact_key),
+        },
+    )
+
+
+def order_cube(rentals: DataFrame, movies: DataFrame, subscribers: DataFrame) -> Cube:
+    """The order measure group: calendar, subscriber and movie dimensions."""
+    return Cube(
+        order_fact_rows(rentals),
+        ORDER_MEASURES,
+        [
+            calendar_dimension(),
+            Dimension(
+                "movie",
+                "movie_id",
+                {"movie_id": "movie_id", "title": "title", "genre": "genre", "release_year": "release_year", "rental_price": "rental_price"},
+                movies,
+                "movie_id",
+            ),
+            Dimension(
+                "subscriber",
+                "subscriber_id",
+                {"subscriber_id": "subscriber_id", "email": "email", "full_name": "full_name", "registration_date": "registration_date"},
+                subscribers,
+                "subscriber_id",
+            ),
+        ],
+    )
+
+
+def payment_cube(payments: DataFrame, invoices: DataFrame, subscribers: DataFrame) -> Cube:
+    """The payment measure group: calendar, subscriber and payment-method dimensions."""
+    members = payment_method_members(payments)
+    fact, _ = payment_fact_rows(payments, invoices, members)
+    return Cube(
+        fact,
+        PAYMENT_MEASURES,
+        [
+            calendar_dimension(),
+            Dimension("method", "payment_method_key", {"payment_method_key": "payment_method_key", "method_name": "method_name"}, members, "payment_method_key"),
+            Dimension(
+                "subscriber",
+                "subscriber_id",
+                {"subscriber_id": "subscriber_id", "email": "email", "full_name": "full_name", "registration_date": "registration_date"},
+                subscribers,
+                "subscriber_id",
+            ),
+        ],
+    )
+
+
 # ---------------------------------------------------------------- order cube
 
 
