@@ -2,9 +2,11 @@
 
 ``DataFrame.sample`` is approximate and partition dependent, and a large
 ``orderBy().limit(n)`` ends in one task. An exact sample here keeps the n
-rows with the smallest (draw, key): draws are counted per 16-bit prefix,
-whole prefixes below the cut are kept outright, and only the one boundary
-prefix (about count / 65536 rows) is ranked.
+rows with the smallest (draw, key): draws are counted per prefix, whole
+prefixes below the cut are kept outright, and only the one boundary prefix
+is ranked. The prefix length grows with the row count so that the boundary
+prefix holds about a million rows at most and the prefix counts stay a few
+million rows.
 """
 
 from __future__ import annotations
@@ -18,20 +20,29 @@ from pyspark.sql import functions as F
 
 from cablecube.functions.draws import seeded_draw
 
-_PREFIX_SHIFT = 16  # 32-bit draws -> 65,536 prefixes
+_TARGET_BUCKET_ROWS = 1_000_000
+
+
+def _prefix_shift(total: int) -> int:
+    """Bits to drop from a 32-bit draw: between 8 and 22 prefix bits."""
+    bits = 8
+    while bits < 22 and total / (1 << bits) > _TARGET_BUCKET_ROWS:
+        bits += 1
+    return 32 - bits
 
 
 def with_draw(df: DataFrame, key: str, tag: str, seed: int = 42, name: str = "draw") -> DataFrame:
     return df.withColumn(name, seeded_draw(key, tag, seed))
 
 
-def smallest_by_draw(df: DataFrame, key: str, n: int, draw: str = "draw") -> DataFrame:
+def smallest_by_draw(df: DataFrame, key: str, n: int, draw: str = "draw", total: int | None = None) -> DataFrame:
     """The ``n`` rows with the smallest (draw, key); all rows if fewer."""
     if n <= 0:
         return df.limit(0)
-    prefix = F.shiftright(F.col(draw), _PREFIX_SHIFT)
+    total = df.count() if total is None else total
+    prefix = F.shiftright(F.col(draw), _prefix_shift(total))
     tagged = df.withColumn("_prefix", prefix)
-    # At most 65,536 rows: the cumulative count runs in one small task.
+    # One row per prefix (at most about four million): the running count is small.
     counts = tagged.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_n"))
     cum = counts.select(
         "_prefix",
@@ -66,8 +77,8 @@ def percent_count(count: int, pct) -> int:
 
 def sample_percent(df: DataFrame, key: str, pct, tag: str, seed: int = 42) -> DataFrame:
     """Exactly ``pct`` percent of the rows, the count rounded up."""
-    drawn = with_draw(df, key, tag, seed)
-    return smallest_by_draw(drawn, key, percent_count(df.count(), pct))
+    total = df.count()
+    return smallest_by_draw(with_draw(df, key, tag, seed), key, percent_count(total, pct), total=total)
 
 
 def sample_bernoulli(df: DataFrame, key: str, pct, tag: str, seed: int = 42) -> DataFrame:

@@ -237,7 +237,10 @@ def load_fact_invoices(store: TableStore, invoices: DataFrame, tag=None) -> Data
 
 def load_fact_payments(store: TableStore, payments: DataFrame, invoices: DataFrame, trim: bool = False, tag=None) -> DataFrame:
     """Reload the payment fact; the method dimension is built or extended first."""
-    methods = load_dim_payment_method(store, payments, tag)
+    if tag is not None and store.has_tag("dim_payment_method", tag):
+        methods = store.read("dim_payment_method", WAREHOUSE_SCHEMAS["dim_payment_method"])
+    else:
+        methods = load_dim_payment_method(store, payments, tag)
     fact, rejects = fact_payments_rows(payments, invoices, methods, trim)
     with store.batch():
         store.replace("fact_payments_rejects", rejects, tag)

@@ -146,3 +146,8 @@ def invoices_with_paid_flags(invoices: DataFrame, paid_log: DataFrame) -> DataFr
     cols = OPERATIONAL_SCHEMAS["invoices"].fieldNames()
     return flagged.select(*[F.col("_paid").isNotNull().alias(c) if c == "is_paid" else invoices[c] for c in cols])
 
+
+
+def publish_paid_flags(store, invoices: DataFrame, paid_log: DataFrame) -> DataFrame:
+    """Write the invoices with flags from the paid log as the stored table."""
+    return store.replace("invoices", invoices_with_paid_flags(invoices, paid_log))
