@@ -29,6 +29,7 @@ from cablecube.operators.cube import (
 from cablecube.operators.keys import assign_dense_keys
 from cablecube.plans.facts import (
     distinct_orders,
+    matched_payment_rows,
     order_fact_rows,
     payment_fact_from_sources,
     payment_fact_rows,
@@ -252,7 +253,7 @@ def crosstab_genre_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_measures_by_month_of(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    fact = payment_fact_from_sources(payments, invoices)
+    fact = matched_payment_rows(payments, invoices)
     return aggregate(fact, [_key_year("date_key").alias("year"), _key_month("date_key").alias("month")], PAYMENT_MEASURES)
 
 
@@ -279,7 +280,7 @@ def payment_measures_by_method(spark: SparkSession, source_dir: str) -> DataFram
 
 def id_sum_measures_of(payments: DataFrame, invoices: DataFrame, rentals: DataFrame) -> DataFrame:
     wide = "decimal(38,0)"
-    pay = payment_fact_from_sources(payments, invoices).select(
+    pay = matched_payment_rows(payments, invoices).select(
         F.col("payment_id").cast(wide).alias("p"), F.col("invoice_id").cast(wide).alias("i"), F.lit(None).cast(wide).alias("o")
     )
     orders = distinct_orders(rentals).select(
@@ -304,7 +305,7 @@ def drill_across_month_of(rentals: DataFrame, payments: DataFrame, invoices: Dat
         [_year("order_date").alias("year"), F.month("order_date").cast("int").alias("month")],
         ORDER_MEASURES,
     ).withColumnRenamed("amount", "order_amount")
-    fact = payment_fact_from_sources(payments, invoices)
+    fact = matched_payment_rows(payments, invoices)
     pays = aggregate(
         fact, [_key_year("date_key").alias("year"), _key_month("date_key").alias("month")], PAYMENT_MEASURES[:2]
     )
@@ -319,7 +320,7 @@ def drill_across_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payments_by_unrelated_genre_of(payments: DataFrame, invoices: DataFrame, movies: DataFrame) -> DataFrame:
-    fact = payment_fact_from_sources(payments, invoices)
+    fact = matched_payment_rows(payments, invoices)
     # A grand total is one row by construction; its values become literals.
     total = aggregate(fact, [], PAYMENT_MEASURES[:2]).first()
     members = movies.where(F.col("genre").isNotNull()).select("genre").distinct()

@@ -96,3 +96,21 @@ def payment_fact_from_sources(payments: DataFrame, invoices: DataFrame, trim: bo
     """The payment fact with the method dimension built from the same payments."""
     fact, _ = payment_fact_rows(payments, invoices, payment_method_members(payments), trim)
     return fact
+
+
+def matched_payment_rows(payments: DataFrame, invoices: DataFrame, trim: bool = False) -> DataFrame:
+    """Payment fact rows without the method key, for measures that need only
+    to know that the method matches a member.
+
+    A payment matches when its upper-cased method (trimmed only when
+    ``trim``) is one of the member names; the names are a small distinct set
+    met with a semi join, so no keys are assigned.
+    """
+    pays = distinct_payments(payments)
+    inv = invoices.select(F.col("invoice_id").alias("_inv_id"), F.col("subscriber_id"))
+    with_invoice = pays.join(inv, pays["invoice_id"] == inv["_inv_id"], "inner").drop("_inv_id")
+    staged = with_invoice.withColumn("_lookup", normalize_label("payment_method", trim=trim))
+    names = method_names(payments).withColumnRenamed("method_name", "_lookup")
+    return staged.join(names, "_lookup", "left_semi").select(
+        "payment_id", date_key("payment_date").alias("date_key"), "subscriber_id", "invoice_id", "amount_paid"
+    )

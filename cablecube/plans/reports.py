@@ -15,15 +15,21 @@ from cablecube.sources.tables import scan_tables
 
 def subscription_coverage_of(subscribers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Counts over the subscriber-to-subscription left join: several
-    subscriptions of one subscriber count several times in both."""
-    joined = subscribers.select("subscriber_id").join(
-        subscriptions.select(F.col("subscriber_id").alias("_sid"), "subscription_id"),
-        F.col("subscriber_id") == F.col("_sid"),
-        "left",
+    subscriptions of one subscriber count several times in both.
+
+    Subscriptions are counted per subscriber first (a partial aggregate), so
+    the join meets one row per subscriber however many terms one holds. A
+    subscriber with k matching rows adds k joined rows (one when k is 0).
+    """
+    per_subscriber = subscriptions.groupBy(F.col("subscriber_id").alias("_sid")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("subscription_id").alias("_ids")
     )
+    joined = subscribers.select("subscriber_id").join(per_subscriber, F.col("subscriber_id") == F.col("_sid"), "left")
     return joined.agg(
-        F.count("subscription_id").alias("with_subscription"),
-        F.count("subscriber_id").alias("total_subscribers"),
+        F.coalesce(F.sum("_ids"), F.lit(0)).cast("bigint").alias("with_subscription"),
+        F.coalesce(F.sum(F.when(F.col("subscriber_id").isNotNull(), F.coalesce(F.col("_rows"), F.lit(1)))), F.lit(0))
+        .cast("bigint")
+        .alias("total_subscribers"),
     )
 
 
