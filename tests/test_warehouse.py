@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cablecube.plans import warehouse as wh
 from cablecube.sources.schemas import WAREHOUSE_SCHEMAS
