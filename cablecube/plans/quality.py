@@ -230,9 +230,12 @@ def load_operational(
             # Both outputs come from one evaluation of the checks.
             checked = checked_rows(name, raw[name], parents, as_of).persist(StorageLevel.MEMORY_AND_DISK)
             clean, quarantined = split_checked(name, checked)
-            stored = store.replace(name, clean)
-            held = store.replace(f"quarantine_{name}", quarantined)
-            stats.append((name, raw[name].count(), stored.count(), held.count()))
+            store.replace(name, clean)
+            store.replace(f"quarantine_{name}", quarantined)
+            split = checked.agg(
+                F.count(F.when(F.size("_failed") == 0, 1)).alias("loaded"), F.count(F.when(F.size("_failed") > 0, 1)).alias("held")
+            ).first()
+            stats.append((name, raw[name].count(), split.loaded, split.held))
             checked.unpersist()
     for name in TABLES:
         _register(spark, f"{namespace}.{name}", store.live_folders(name)[0], OPERATIONAL_SCHEMAS[name])
