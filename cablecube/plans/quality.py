@@ -10,6 +10,7 @@ break, and writes the clean tables into a catalog namespace.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -214,6 +215,7 @@ def load_operational(
     store: TableStore,
     namespace: str = "operational",
     as_of=DEFAULT_AS_OF,
+    parallel_loads: int = 4,
 ) -> DataFrame:
     """Validate, quarantine and write the eight operational tables.
 
@@ -224,19 +226,26 @@ def load_operational(
     parents = {name: df.select(primary_key(name)) for name, df in raw.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}_quarantine")
-    stats = []
-    with store.batch():
-        for name in TABLES:
-            # Both outputs come from one evaluation of the checks.
-            checked = checked_rows(name, raw[name], parents, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def load(name: str):
+        # Both outputs come from one evaluation of the checks.
+        checked = checked_rows(name, raw[name], parents, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             clean, quarantined = split_checked(name, checked)
-            store.replace(name, clean)
-            store.replace(f"quarantine_{name}", quarantined)
+            entries = [store.stage(name, clean), store.stage(f"quarantine_{name}", quarantined)]
             split = checked.agg(
                 F.count(F.when(F.size("_failed") == 0, 1)).alias("loaded"), F.count(F.when(F.size("_failed") > 0, 1)).alias("held")
             ).first()
-            stats.append((name, raw[name].count(), split.loaded, split.held))
+            return entries, (name, raw[name].count(), split.loaded, split.held)
+        finally:
             checked.unpersist()
+
+    # Tables are checked and written concurrently (each reads only the raw
+    # input), then committed together: all eight replace at once or none.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        results = list(pool.map(load, TABLES))
+    store.commit([entry for entries, _ in results for entry in entries])
+    stats = [row for _, row in results]
     for name in TABLES:
         _register(spark, f"{namespace}.{name}", store.live_folders(name)[0], OPERATIONAL_SCHEMAS[name])
         _register(spark, f"{namespace}_quarantine.{name}", store.live_folders(f"quarantine_{name}")[0], None)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import functools
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -262,11 +263,15 @@ SOURCE_TABLES = (
 )
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, run_tag: str | None = None) -> TableStore:
+def build_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, run_tag: str | None = None, parallel_loads: int = 4
+) -> TableStore:
     """Run every load in dependency order into ``warehouse_dir``.
 
     Loads already committed under ``run_tag`` are skipped, so a stopped run
-    resumes where it stopped when called again with the same tag.
+    resumes where it stopped when called again with the same tag. Up to
+    ``parallel_loads`` independent loads are submitted at once from driver
+    threads, so small loads share the cluster instead of queueing.
     """
     tag = run_tag or uuid.uuid4().hex
     store = TableStore(spark, warehouse_dir)
@@ -283,7 +288,15 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, ru
         ("fact_invoices", lambda: load_fact_invoices(store, t["invoices"], tag)),
         ("fact_payments", lambda: load_fact_payments(store, t["payments"], t["invoices"], tag=tag)),
     ]
-    for table, run in steps:
+    # Loads that depend on nothing else run concurrently; the payment fact
+    # waits for the method dimension it extends.
+    independent = [(t, run) for t, run in steps if t not in ("dim_payment_method", "fact_payments")]
+    dependent = [(t, run) for t, run in steps if t in ("dim_payment_method", "fact_payments")]
+    todo = [(t, run) for t, run in independent if not store.has_tag(t, tag)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_loads, len(todo) or 1))) as pool:
+        for future in [pool.submit(run) for _, run in todo]:
+            future.result()
+    for table, run in dependent:
         if not store.has_tag(table, tag):
             run()
     return store

@@ -16,6 +16,7 @@ import contextlib
 import datetime as _dt
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -76,7 +77,18 @@ class TableStore:
         # Commit logs read or written through this instance. One writer per
         # root is assumed, so the cached log stays current.
         self._logs: dict[str, list] | None = None
-        self._pending: list[tuple] | None = None
+        # Loads may run in several driver threads: the log is guarded by a
+        # lock, and each thread has its own open batch.
+        self._lock = threading.RLock()
+        self._local = threading.local()
+
+    @property
+    def _pending(self) -> list[tuple] | None:
+        return getattr(self._local, "pending", None)
+
+    @_pending.setter
+    def _pending(self, value: list[tuple] | None) -> None:
+        self._local.pending = value
 
     def _table_dir(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -86,6 +98,10 @@ class TableStore:
 
     def _all_commits(self) -> dict[str, list]:
         """Every table's commit entries, read once per store instance."""
+        with self._lock:
+            return self._read_commits()
+
+    def _read_commits(self) -> dict[str, list]:
         if self._logs is None:
             logs: dict[str, list] = {}
             try:
@@ -129,20 +145,38 @@ class TableStore:
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
 
-    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, partition_by=None, **options) -> str:
+    def stage(self, name: str, df: DataFrame, kind: str = "replace", tag: str | None = None, partition_by=None, **options) -> tuple:
+        """Write ``df`` to a new version folder without committing it.
+
+        Returns the commit entry; nothing reads the folder until ``commit``
+        records it. Safe to call from several threads.
+        """
         version = _new_version()
         folder = os.path.join(self._table_dir(name), f"v-{version}")
         writer = df.write.mode("errorifexists").options(**{k: str(v) for k, v in options.items()})
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        entry = (name, version, kind, folder, tag)
-        logs = self._all_commits()
-        if self._pending is not None:
-            self._pending.append(entry)
-        else:
-            self._commit([entry])
-        logs[name] = logs.get(name, []) + [Row(table=name, version=version, kind=kind, folder=folder, tag=tag)]
+        return (name, version, kind, folder, tag)
+
+    def commit(self, entries: list[tuple]) -> None:
+        """Make staged versions current, all of them in one log append."""
+        with self._lock:
+            logs = self._read_commits()
+            self._commit(entries)
+            for name, version, kind, folder, tag in entries:
+                logs[name] = logs.get(name, []) + [Row(table=name, version=version, kind=kind, folder=folder, tag=tag)]
+
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, partition_by=None, **options) -> str:
+        entry = self.stage(name, df, kind, tag, partition_by, **options)
+        name, version, kind, folder, tag = entry
+        with self._lock:
+            logs = self._read_commits()
+            if self._pending is not None:
+                self._pending.append(entry)
+            else:
+                self._commit([entry])
+            logs[name] = logs.get(name, []) + [Row(table=name, version=version, kind=kind, folder=folder, tag=tag)]
         return folder
 
     def _commit(self, entries: list[tuple]) -> None:
@@ -162,10 +196,15 @@ class TableStore:
         try:
             yield self
             pending, self._pending = self._pending, None
-            self._commit(pending)
+            with self._lock:
+                self._commit(pending)
         finally:
             if self._pending is not None:
-                self._logs = None
+                with self._lock:
+                    failed = {entry[0] for entry in self._pending}
+                    if self._logs is not None:
+                        for name in failed:
+                            self._logs[name] = [c for c in self._logs.get(name, []) if c.version not in {e[1] for e in self._pending}]
             self._pending = None
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None, partition_by=None, **options) -> DataFrame:
