@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cablecube.functions.dates import date_key
 from cablecube.functions.text import normalize_label
 from cablecube.operators.keys import assign_dense_keys, max_key
-from cablecube.operators.lookups import distinct_by_key, lookup_match, one_row_per_key
+from cablecube.operators.lookups import distinct_by_key, one_row_per_key
 
 
 def distinct_orders(rentals: DataFrame) -> DataFrame:
@@ -63,22 +63,24 @@ def payment_method_members(payments: DataFrame, existing: DataFrame | None = Non
     return added if existing is None else existing.select("payment_method_key", "method_name").unionByName(added)
 
 
-def payment_fact_rows(payments: DataFrame, invoices: DataFrame, methods: DataFrame, trim: bool = False):
-    """Payment fact rows and the rejected payments.
-
-    A payment needs its invoice (for the subscriber) and a method member
-    whose name equals the upper-cased method, trimmed only when ``trim``.
-    Payments without an invoice are dropped; those with an invoice but no
-    matching member are returned as rejects, so matched plus rejected rows
-    equal the distinct payments that have an invoice.
-    """
+def payment_lookup(payments: DataFrame, invoices: DataFrame, methods: DataFrame, trim: bool = False) -> DataFrame:
+    """Distinct payments that have an invoice, with its subscriber and the
+    method key of the member whose name equals the upper-cased method
+    (trimmed only when ``trim``); the key is NULL when no member matches."""
     pays = distinct_payments(payments)
     inv = invoices.select(F.col("invoice_id").alias("_inv_id"), F.col("subscriber_id"))
     with_invoice = pays.join(inv, pays["invoice_id"] == inv["_inv_id"], "inner").drop("_inv_id")
     staged = with_invoice.withColumn("_lookup", normalize_label("payment_method", trim=trim))
-    members = one_row_per_key(methods, "method_name", "payment_method_key")
-    matched, rejected = lookup_match(staged, members, "_lookup", "method_name", ["payment_method_key"])
-    fact = matched.select(
+    members = one_row_per_key(methods, "method_name", "payment_method_key").select(
+        F.col("method_name").alias("_member"), "payment_method_key"
+    )
+    return staged.join(members, staged["_lookup"] == members["_member"], "left").drop("_member")
+
+
+def split_payment_lookup(looked_up: DataFrame):
+    """Payment fact rows (a member matched) and rejected payments (none did)."""
+    matched = F.col("payment_method_key").isNotNull()
+    fact = looked_up.where(matched).select(
         "payment_id",
         date_key("payment_date").alias("date_key"),
         "subscriber_id",
@@ -86,12 +88,24 @@ def payment_fact_rows(payments: DataFrame, invoices: DataFrame, methods: DataFra
         "payment_method_key",
         "amount_paid",
     )
-    rejects = rejected.select(
+    rejects = looked_up.where(~matched).select(
         "payment_id", "invoice_id", "payment_date", "amount_paid", "payment_method", F.col("_lookup").alias("lookup_name")
     )
     return fact, rejects
 
 
+def payment_fact_rows(payments: DataFrame, invoices: DataFrame, methods: DataFrame, trim: bool = False):
+    """Payment fact rows and the rejected payments.
+
+    A payment needs its invoice (for the subscriber) and a method member
+    whose name equals the upper-cased method, trimmed only when ``trim``.
+    Payments without an invoice are dropped; those with an invoice but no
+    matching member are returned as rejects, so matched plus rejected rows
+    equal the distinct payments that have an invoice.
+    """
+    return split_payment_lookup(payment_lookup(payments, invoices, methods, trim))
+
+
 def payment_fact_from_sources(payments: DataFrame, invoices: DataFrame, trim: bool = False) -> DataFrame:
     """The payment fact with the method dimension built from the same payments."""
     fact, _ = payment_fact_rows(payments, invoices, payment_method_members(payments), trim)

@@ -15,13 +15,14 @@ import functools
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablecube.functions.dates import date_key, day_name, iso_weekday, month_name, to_date_value
 from cablecube.operators.keys import assign_dense_keys, max_key
 from cablecube.operators.lookups import distinct_by_key, lookup_no_match, update_by_key
-from cablecube.plans.facts import order_fact_rows, payment_fact_rows, payment_method_members
+from cablecube.plans.facts import order_fact_rows, payment_fact_rows, payment_lookup, payment_method_members, split_payment_lookup
 from cablecube.sources.schemas import WAREHOUSE_SCHEMAS
 from cablecube.sources.store import TableStore, fresh_folder
 from cablecube.sources.tables import scan_tables
@@ -242,10 +243,15 @@ def load_fact_payments(store: TableStore, payments: DataFrame, invoices: DataFra
         methods = store.read("dim_payment_method", WAREHOUSE_SCHEMAS["dim_payment_method"])
     else:
         methods = load_dim_payment_method(store, payments, tag)
-    fact, rejects = fact_payments_rows(payments, invoices, methods, trim)
-    with store.batch():
-        store.replace("fact_payments_rejects", rejects, tag)
-        stored = store.replace("fact_payments", fact, tag)
+    # Both outputs come from one evaluation of the lookup.
+    looked_up = payment_lookup(payments, invoices, methods, trim).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact, rejects = split_payment_lookup(looked_up)
+        with store.batch():
+            store.replace("fact_payments_rejects", rejects, tag)
+            stored = store.replace("fact_payments", _shape(fact, "fact_payments"), tag)
+    finally:
+        looked_up.unpersist()
     return stored
 
 
