@@ -176,6 +176,32 @@ def subscriber_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame
     return subscriber_lifetime_value_of(t["subscribers"], t["rentals"], t["invoices"], t["payments"])
 
 
+def collections_by_month_of(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per invoice month: what was invoiced, what its payments brought in,
+    what stays outstanding (positive balances) and what was overpaid."""
+    per_invoice = invoices.join(_paid_per_invoice(payments), "invoice_id", "left").select(
+        "invoice_date",
+        "total_amount",
+        F.coalesce("paid_amount", F.lit(0)).alias("paid"),
+        (F.col("total_amount") - F.coalesce("paid_amount", F.lit(0))).alias("balance"),
+    )
+    out = per_invoice.groupBy(F.col("invoice_date").alias("invoice_month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("total_amount").cast(SUM_TYPE).alias("invoiced_amount"),
+        F.sum("paid").cast(SUM_TYPE).alias("collected_amount"),
+        F.sum(F.greatest("balance", F.lit(0))).cast(BALANCE_TYPE).alias("outstanding_amount"),
+        F.sum(F.greatest(-F.col("balance"), F.lit(0))).cast(BALANCE_TYPE).alias("overpaid_amount"),
+    )
+    rate = F.when(F.col("invoiced_amount") != 0, F.col("collected_amount").cast("double") / F.col("invoiced_amount").cast("double"))
+    return out.withColumn("collection_rate", rate)
+
+
+def collections_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced, collected, outstanding and overpaid amounts per invoice month."""
+    t = scan_tables(spark, source_dir, ["invoices", "payments"])
+    return collections_by_month_of(t["invoices"], t["payments"])
+
+
 # ------------------------------------------------------- reference SQL
 
 _PAID = "(SELECT invoice_id, count(*) AS n, sum(amount_paid) AS paid FROM (SELECT DISTINCT * FROM payments) GROUP BY 1)"
@@ -245,3 +271,14 @@ LEFT JOIN (SELECT subscriber_id, sum(total_amount) AS total FROM invoices GROUP
 LEFT JOIN (SELECT i.subscriber_id, sum(p.amount_paid) AS paid FROM (SELECT DISTINCT * FROM payments) p
            JOIN invoices i ON i.invoice_id = p.invoice_id GROUP BY 1) p ON p.subscriber_id = s.subscriber_id
 """
+
+COLLECTIONS_BY_MONTH_SQL = f"""
+SELECT invoice_date AS invoice_month, count(*) AS invoices,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS invoiced_amount,
+       CAST(sum(paid) AS DECIMAL(20,2)) AS collected_amount,
+       CAST(sum(greatest(total_amount - paid, 0)) AS DECIMAL(21,2)) AS outstanding_amount,
+       CAST(sum(greatest(paid - total_amount, 0)) AS DECIMAL(21,2)) AS overpaid_amount,
+       CASE WHEN sum(total_amount) <> 0 THEN CAST(sum(paid) AS DOUBLE) / CAST(sum(total_amount) AS DOUBLE) END AS collection_rate
+FROM (SELECT i.invoice_date, i.total_amount, coalesce(p.paid, 0) AS paid FROM invoices i LEFT JOIN {_PAID} p ON p.invoice_id = i.invoice_id)
+GROUP BY 1
+"""

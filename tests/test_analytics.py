@@ -41,6 +41,7 @@ CASES = [
     (rentals.top_movies_per_genre_month, rentals.TOP_MOVIES_PER_GENRE_MONTH_SQL),
     (rentals.cohort_retention, rentals.COHORT_RETENTION_SQL),
     (rentals.unbilled_usage, rentals.UNBILLED_USAGE_SQL),
+    (receivables.collections_by_month, receivables.COLLECTIONS_BY_MONTH_SQL),
 ]
 
 

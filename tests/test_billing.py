@@ -22,6 +22,7 @@ CASES = [
     (billing.invoice_sample_percent, billing.INVOICE_SAMPLE_PERCENT_SQL),
     (billing.subscriber_sample_exact, billing.SUBSCRIBER_SAMPLE_EXACT_SQL),
     (billing.invoice_sample_bernoulli, billing.INVOICE_SAMPLE_BERNOULLI_SQL),
+    (billing.invoiced_revenue_by_package, billing.INVOICED_REVENUE_BY_PACKAGE_SQL),
 ]
 
 
