@@ -390,7 +390,7 @@ def payment_measures_by_quarter(spark: SparkSession, source_dir: str) -> DataFra
     return payment_measures_by_quarter_from_summary(summary)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- result SQL
 # Independent statements of what the queries return, for DuckDB over the
 # operational tables registered as views under their own names. They join
 # row to row and aggregate once, unlike the jobs above.

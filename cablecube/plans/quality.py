@@ -284,7 +284,7 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_row_counts_of(scan_tables(spark, source_dir, TABLES))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- result SQL
 
 _REQUIRED_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, 'not_null:{c}' AS rule, CAST({primary_key(t)} AS BIGINT) AS row_key FROM {t} WHERE {c} IS NULL"

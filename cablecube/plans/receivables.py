@@ -202,7 +202,7 @@ def collections_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return collections_by_month_of(t["invoices"], t["payments"])
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- result SQL
 
 _PAID = "(SELECT invoice_id, count(*) AS n, sum(amount_paid) AS paid FROM (SELECT DISTINCT * FROM payments) GROUP BY 1)"
 

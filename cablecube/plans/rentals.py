@@ -182,7 +182,7 @@ def rentals_clustered_write(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_clustered_rentals(TableStore(spark, fresh_folder(spark, "rentals_clustered")), t["rentals"])
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- result SQL
 
 RENTALS_BEFORE_REGISTRATION_SQL = """
 SELECT r.order_id, r.subscriber_id, r.order_date, s.registration_date,

@@ -165,7 +165,7 @@ def late_rental_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrivals_of(scan_tables(spark, source_dir, ["rentals"])["rentals"])
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- result SQL
 
 SUBSCRIPTION_COVERAGE_SQL = """
 SELECT count(t.subscription_id) AS with_subscription, count(s.subscriber_id) AS total_subscribers

@@ -181,7 +181,7 @@ def overlapping_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame
     return overlapping_pairs_of(scan_tables(spark, source_dir, ["subscriptions"])["subscriptions"])
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- result SQL
 
 _SPINE = "(SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS m)"
 

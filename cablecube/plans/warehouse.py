@@ -447,7 +447,7 @@ def merge_orders(store: TableStore, batch: DataFrame, tag=None) -> DataFrame:
     return store.replace("fact_orders", kept.unionByName(incoming), tag)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- result SQL
 # Independent statements of the loads' results for DuckDB, over the
 # source tables registered as views under their own names.
 
