@@ -124,6 +124,14 @@ def payment_cube(payments: DataFrame, invoices: DataFrame, subscribers: DataFram
     )
 
 
+def drill_across_cubes(orders: Cube, payments: Cube, by: list[str]) -> DataFrame:
+    """Order and payment measures side by side on shared attributes; each
+    cube is aggregated on its own and the aggregates are joined."""
+    left = orders.query(by=by).withColumnRenamed("amount", "order_amount")
+    right = payments.query(by=by, measures=["payments_count", "amount_paid"])
+    return drill_across(left, right, list(by))
+
+
 # ---------------------------------------------------------------- order cube
 
 

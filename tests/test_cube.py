@@ -92,3 +92,31 @@ def test_generic_query_by_member_key(spark, sf001):
     orders, _ = _cubes(spark, sf001)
     got = orders.query(by=["movie_id", "title"]).select("movie_id", "title", "orders_count", "amount")
     assert rows_of(got) == rows_of(cube.order_measures_by_movie(spark, sf001))
+
+
+def test_drill_across_cubes_equals_dedicated_query(spark, sf001):
+    from tests.compare import rows_of
+
+    orders, payments = _cubes(spark, sf001)
+    got = cube.drill_across_cubes(orders, payments, ["year", "month"]).select(
+        "year", "month", "orders_count", "order_amount", "payments_count", "amount_paid"
+    )
+    assert rows_of(got) == rows_of(cube.drill_across_month(spark, sf001))
+
+
+def test_month_with_orders_but_no_payments_keeps_null_measures(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    rentals = spark.createDataFrame(
+        [(1, 1, 7, dt.datetime(2024, 1, 5), Decimal("10.00")), (2, 1, 7, dt.datetime(2024, 2, 5), Decimal("4.00"))],
+        "order_id long, subscriber_id long, movie_id long, order_date timestamp_ntz, amount decimal(10,2)",
+    )
+    payments = spark.createDataFrame(
+        [(1, 10, dt.datetime(2024, 2, 9), Decimal("3.00"), "Card")],
+        "payment_id long, invoice_id long, payment_date timestamp_ntz, amount_paid decimal(10,2), payment_method string",
+    )
+    invoices = spark.createDataFrame([(10, 1)], "invoice_id long, subscriber_id long")
+    out = {(r.year, r.month): r for r in cube.drill_across_month_of(rentals, payments, invoices).collect()}
+    assert out[(2024, 1)].payments_count is None and out[(2024, 1)].amount_paid is None
+    assert out[(2024, 2)].orders_count == 1 and out[(2024, 2)].payments_count == 1

@@ -133,3 +133,25 @@ def test_merge_replaces_matched_and_inserts_new(spark):
     assert out == {1: Decimal("1.00"), 2: Decimal("9.00"), 3: Decimal("3.00")}
     again = {r.order_id: r.amount for r in wh.merge_orders(store, batch).collect()}
     assert again == out
+
+
+def test_null_and_absent_fact_keys_are_reported(spark):
+    from decimal import Decimal
+
+    orders = spark.createDataFrame(
+        [(1, 20240101, 1, None, Decimal("1.00")), (2, 20240101, 1, 99, Decimal("1.00")), (3, 20240101, 1, 7, Decimal("1.00"))],
+        WAREHOUSE_SCHEMAS["fact_orders"],
+    )
+    pays = spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_payments"])
+    dims = {
+        "dim_date": wh.dim_date_rows(spark, "2024-01-01", "2024-01-31"),
+        "dim_subscribers": spark.createDataFrame([(1, 1, None, None, None, None, None, None)], WAREHOUSE_SCHEMAS["dim_subscribers"]),
+        "dim_movie": spark.createDataFrame([(1, 7, "A", None, None, None), (2, 7, "A", None, None, None)], WAREHOUSE_SCHEMAS["dim_movie"]),
+        "dim_payment_method": spark.createDataFrame([], WAREHOUSE_SCHEMAS["dim_payment_method"]),
+    }
+    got = {(r.relation, r.rule, r.key_value): r.row_count for r in wh.dimension_key_violations({"fact_orders": orders, "fact_payments": pays}, dims).collect()}
+    assert got == {
+        ("fact_orders.movie_id", "null", None): 1,
+        ("fact_orders.movie_id", "missing", 99): 1,
+        ("fact_orders.movie_id", "duplicate", 7): 2,
+    }
