@@ -53,7 +53,8 @@ def column_defaults(as_of: _dt.date | None = None, now: _dt.datetime | None = No
     """Declared defaults of omitted columns: registration date today, active
     subscribers and subscriptions, order and payment time now, unpaid invoices."""
     today = F.lit(as_of) if as_of is not None else F.current_date()
-    moment = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    # A text timestamp casts to timestamp_ntz without any time zone.
+    moment = F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") if now is not None else F.localtimestamp()
     return {
         "subscribers": {"registration_date": today, "is_active": F.lit(True)},
         "subscriptions": {"is_active": F.lit(True)},

@@ -78,8 +78,9 @@ AGING_BUCKETS = (("current", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-
 
 def receivables_aging_of(invoices: DataFrame, payments: DataFrame, as_of="2026-01-01") -> DataFrame:
     day = to_date_value(as_of)
-    cutoff = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time())
-    paid = _paid_per_invoice(payments.where(F.col("payment_date") < F.lit(cutoff).cast("timestamp_ntz")))
+    # Midnight after as_of, as a zone-free timestamp (a date cast, not a Python datetime).
+    cutoff = F.lit(day + _dt.timedelta(days=1)).cast("timestamp_ntz")
+    paid = _paid_per_invoice(payments.where(F.col("payment_date") < cutoff))
     open_ = (
         invoices.where(F.col("invoice_date") <= F.lit(day))
         .join(paid, "invoice_id", "left")

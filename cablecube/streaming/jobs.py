@@ -20,6 +20,8 @@ stops, keeping its progress in a checkpoint so the next run resumes there.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,30 @@ def _event(col: Column) -> Column:
     return col.cast("timestamp")
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+@contextlib.contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a new stream with ``partitions`` state partitions.
+
+    A stream fixes its state partition count when it first starts and keeps
+    it in the checkpoint, so the setting only matters while starting; the
+    session value is restored right after.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None, path: str | None = None) -> None:
+    with _state_partitions(spark, state_partitions) if spark is not None else contextlib.nullcontext():
+        started = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        query = started.start(path) if path else started.start()
     query.awaitTermination()
 
 
@@ -73,7 +97,13 @@ def deduplicated_rentals(stream: DataFrame, event: Column, lateness_days: int) -
 
 
 def run_monthly_usage(
-    spark: SparkSession, source: str, log_dir: str, checkpoint: str, lateness_days: int = DEFAULT_LATENESS_DAYS + 31
+    spark: SparkSession,
+    source: str,
+    log_dir: str,
+    checkpoint: str,
+    lateness_days: int = DEFAULT_LATENESS_DAYS + 31,
+    files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep rental spend per subscriber and month current from arriving rentals.
 
@@ -81,9 +111,9 @@ def run_monthly_usage(
     to the rentals' own bound.
     """
     month = _event(F.trunc(F.to_date("order_date"), "month"))
-    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals"), month, lateness_days)
+    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals", files_per_batch), month, lateness_days)
     usage = rows.groupBy("subscriber_id", "_event").agg(F.sum("amount").alias("movie_sum"))
-    _run(usage.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint)
+    _run(usage.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint, spark, state_partitions)
 
 
 def monthly_usage_result(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -92,12 +122,20 @@ def monthly_usage_result(spark: SparkSession, log_dir: str) -> DataFrame:
     return current.select("subscriber_id", F.to_date("_event").alias("month"), F.col("movie_sum").cast("decimal(20,2)").alias("movie_sum"))
 
 
-def run_daily_revenue(spark: SparkSession, source: str, log_dir: str, checkpoint: str, lateness_days: int = DEFAULT_LATENESS_DAYS) -> None:
+def run_daily_revenue(
+    spark: SparkSession,
+    source: str,
+    log_dir: str,
+    checkpoint: str,
+    lateness_days: int = DEFAULT_LATENESS_DAYS,
+    files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
+) -> None:
     """Keep order count and revenue per day current; late rows count in their own day."""
     day = _event(F.to_date("order_date"))
-    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals"), day, lateness_days)
+    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals", files_per_batch), day, lateness_days)
     daily = rows.groupBy("_event").agg(F.count(F.lit(1)).alias("orders_count"), F.sum("amount").alias("amount"))
-    _run(daily.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint)
+    _run(daily.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint, spark, state_partitions)
 
 
 def daily_revenue_result(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -109,13 +147,20 @@ def daily_revenue_result(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-def run_order_fact_append(spark: SparkSession, source: str, fact_dir: str, checkpoint: str, lateness_days: int = DEFAULT_LATENESS_DAYS) -> None:
+def run_order_fact_append(
+    spark: SparkSession,
+    source: str,
+    fact_dir: str,
+    checkpoint: str,
+    lateness_days: int = DEFAULT_LATENESS_DAYS,
+    files_per_batch: int | None = 1,
+    state_partitions: int | None = None,
+) -> None:
     """Append arriving rentals to the order fact exactly once per order id."""
     day = _event(F.to_date("order_date"))
-    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals"), day, lateness_days)
+    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals", files_per_batch), day, lateness_days)
     fact = rows.select("order_id", date_key("order_date").alias("date_key"), "subscriber_id", "movie_id", "amount")
-    query = fact.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    query.trigger(availableNow=True).start(fact_dir).awaitTermination()
+    _run(fact.writeStream.format("parquet").outputMode("append"), checkpoint, spark, state_partitions, path=fact_dir)
 
 
 def order_fact_result(spark: SparkSession, fact_dir: str) -> DataFrame:
@@ -125,13 +170,13 @@ def order_fact_result(spark: SparkSession, fact_dir: str) -> DataFrame:
 # ------------------------------------------------------------ payments
 
 
-def run_paid_invoices(spark: SparkSession, source: str, log_dir: str, checkpoint: str) -> None:
+def run_paid_invoices(spark: SparkSession, source: str, log_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> None:
     """Record the invoice ids that arriving payments name.
 
     Set semantics need no state: each micro-batch appends its distinct
     invoice ids, and repeats (copies, replays, second payments) are harmless.
     """
-    ids = read_arrivals(spark, source, "payments").select("invoice_id").where(F.col("invoice_id").isNotNull())
+    ids = read_arrivals(spark, source, "payments", files_per_batch).select("invoice_id").where(F.col("invoice_id").isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_dir)
