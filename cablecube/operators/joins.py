@@ -10,16 +10,24 @@ remaining rows use an ordinary shuffle join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float = 0.01) -> list:
-    """Keys holding more than ``hot_fraction`` of the rows (at most 1/fraction)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    limit = max(1, int(hot_fraction * total))
-    return [r[key] for r in counts.where(F.col("_n") > limit).select(key).collect()]
+    """Keys holding more than ``hot_fraction`` of the rows (at most 1/fraction).
+
+    One pass over ``df``: the per-key counts (one row per key) are kept
+    while their total and the keys above the threshold are read from them.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        limit = max(1, int(hot_fraction * total))
+        return [r[key] for r in counts.where(F.col(key).isNotNull() & (F.col("_n") > limit)).select(key).collect()]
+    finally:
+        counts.unpersist()
 
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot_fraction: float = 0.01, max_dim_rows: int = 100_000) -> DataFrame:

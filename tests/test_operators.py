@@ -57,3 +57,16 @@ def test_labels_and_draws(spark):
     many = spark.range(0, 20000).select(weighted_choice(seeded_draw("id", "w"), ["a", "b"], [3, 1]).alias("c"))
     share = many.where("c = 'a'").count() / 20000
     assert share == pytest.approx(0.75, abs=0.02)
+
+
+def test_skew_join_equals_plain_join_with_a_hot_key(spark):
+    from cablecube.operators.joins import hot_keys, skew_join
+
+    # Key 1 holds most rows; key 9 has no dimension row; one key is NULL.
+    facts = spark.createDataFrame([(i, 1 if i % 4 else (i % 7) + 2) for i in range(400)] + [(1000, None), (1001, 9)], "id long, k long")
+    dim = spark.createDataFrame([(k, f"m{k}") for k in range(1, 9)], "k long, label string")
+    assert hot_keys(facts, "k", 0.2) == [1]
+    for how in ("inner", "left"):
+        got = sorted(tuple(r) for r in skew_join(facts, dim, "k", how, hot_fraction=0.2).select("id", "k", "label").collect())
+        want = sorted(tuple(r) for r in facts.join(dim, "k", how).select("id", "k", "label").collect())
+        assert got == want
