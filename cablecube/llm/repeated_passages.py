@@ -68,8 +68,8 @@ def nominated(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _letters(codes: np.ndarray, words: int) -> str:
-    """Two letters of a 32-letter alphabet for each word of the given codes."""
-    shifts = np.arange(10 * words - 5, -5, -5, dtype=np.uint64)
+    """One letter of a 32-letter alphabet for each word of the given codes."""
+    shifts = np.arange(10 * words - 5, 0, -10, dtype=np.uint64)
     return ((codes[:, None] >> shifts & np.uint64(31)).astype(np.uint8) + 64).tobytes().decode("ascii")
 
 
@@ -77,23 +77,33 @@ class _Shard:
     """The automaton of a shard's phrases."""
 
     def __init__(self, phrases: np.ndarray):
+        self.phrases = np.unique(phrases)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        text, size = _letters(phrases, PHRASE), 2 * PHRASE
-        for i in range(0, len(text), size):
-            self.automaton.add_word(text[i : i + size])
+        text = _letters(self.phrases, PHRASE)
+        for i in range(0, len(text), PHRASE):
+            self.automaton.add_word(text[i : i + PHRASE])
         self.automaton.make_automaton()
 
-    def windows(self, hashes: np.ndarray, window: int) -> np.ndarray:
-        """Starts of all windows that hold a recurring phrase."""
+    def windows(self, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of all windows that hold a recurring phrase."""
+        none = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         starts = len(hashes) - window + 1
-        if starts < 1 or not len(self.automaton):
-            return np.zeros(0, np.int64)
-        found = self.automaton.iter(_letters(hashes >> np.uint64(54), 1))
-        last = np.fromiter((end >> 1 for end, _ in found if end & 1), np.int64)  # an even end lies within a word
-        marks = np.zeros(len(hashes) + 2, np.int64)
-        np.add.at(marks, np.maximum(last - window + 1, 0), 1)
-        np.add.at(marks, last - PHRASE + 2, -1)
-        return np.flatnonzero(np.cumsum(marks)[:starts] > 0)
+        if starts < 1 or not len(self.phrases):
+            return none
+        words = hashes >> np.uint64(54)
+        first = np.fromiter((end for end, _ in self.automaton.iter(_letters(words, 1))), np.int64) - PHRASE + 1
+        if not len(first):
+            return none
+        # A letter has half of a word's code, so what the automaton finds is checked on whole codes.
+        codes = np.zeros(len(first), np.uint64)
+        for i in range(PHRASE):
+            codes = (codes << np.uint64(10)) | words[first + i]
+        place = np.minimum(np.searchsorted(self.phrases, codes), len(self.phrases) - 1)
+        first = first[self.phrases[place] == codes]
+        marks = np.bincount(np.maximum(first - window + PHRASE, 0), minlength=starts + 1)[: starts + 1]
+        marks[: starts + 1] -= np.bincount(np.minimum(first + 1, starts), minlength=starts + 1)
+        found = np.flatnonzero(np.cumsum(marks)[:starts] > 0)
+        return found, window_hashes(hashes, window)[found]
 
 
 def _streamed(batches: Iterator[pa.RecordBatch], visit) -> Iterator[pa.RecordBatch]:
@@ -126,7 +136,7 @@ class _Windows:
         self.window, self.hashes, self.ids = window, [], []
 
     def __call__(self, doc_id, words, hashes, shard, firsts) -> None:
-        found = np.unique(window_hashes(hashes, self.window)[shard.windows(hashes, self.window)])
+        found = np.unique(shard.windows(hashes, self.window)[1])
         self.hashes.append(found.view(np.int64))
         self.ids.append(np.full(len(found), -1 if doc_id is None else doc_id, np.int64))
 
@@ -143,10 +153,9 @@ class _Removal:
         self.window, self.with_text, self.rows = window, with_text, []
 
     def __call__(self, doc_id, words, hashes, shard, firsts) -> None:
-        starts = shard.windows(hashes, self.window)
+        starts, found = shard.windows(hashes, self.window)
         keep = np.ones(len(words), bool)
         if len(starts):
-            found = window_hashes(hashes, self.window)[starts]
             once = np.zeros(len(found), bool)
             once[np.unique(found, return_index=True)[1]] = True
             own = np.isin(found, firsts.get(doc_id, found[:0]))

@@ -13,13 +13,25 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive words."""
+    """A 64-bit hash of every ``width`` consecutive words.
+
+    The hash is a polynomial, so that of a long window follows from two halves:
+    spans of 1, 2, 4, ... words are joined where ``width`` has a binary one.
+    """
     n = len(words) - width + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    total = words[:n].copy()
-    for i in range(1, width):
-        total = total * _STEP + words[i : i + n]
+    span, size, factor = words, 1, _STEP  # hashes of ``size`` words; _STEP to that power
+    total, done = np.zeros(n, np.uint64), 0
+    with np.errstate(over="ignore"):
+        while True:
+            if width & size:
+                total = total * factor + span[done : done + n]
+                done += size
+            if done == width:
+                break
+            span = span[:-size] * factor + span[size:]
+            size, factor = 2 * size, factor * factor
     total ^= total >> np.uint64(32)
     total *= _MIX
     return total ^ (total >> np.uint64(29))
