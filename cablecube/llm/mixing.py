@@ -98,7 +98,8 @@ def draw_mix(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORD
         .select("source_no", "block", "doc_id", "first_word", "n_words")
     )
     slots = _slots(targets.where("source_size > 0").withColumn("blocks", blocks), shards)
-    return slots.join(pieces, ["source_no", "block"]).select("shard", "source_no", "slot", "pass", "block", "doc_id", "first_word", "n_words")
+    # The planner takes the slots for as few as the sources they come from, and would broadcast them.
+    return slots.join(pieces.hint("merge"), ["source_no", "block"]).select("shard", "source_no", "slot", "pass", "block", "doc_id", "first_word", "n_words")
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
