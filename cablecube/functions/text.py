@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Any Unicode white space at either end of a string.
-_EDGE_WHITESPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+_EDGE_WHITESPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def _col(c) -> Column:

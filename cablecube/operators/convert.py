@@ -17,11 +17,19 @@ from pyspark.sql.types import DataType, StructType
 from cablecube.sources.schemas import OPERATIONAL_SCHEMAS
 
 
+#: Target types that must hold a number exactly, and the type it is compared in.
+_EXACT, _WIDE = ("decimal", "tinyint", "smallint", "int", "bigint", "long"), "decimal(38,10)"
+
+
 def conversion_failures(df: DataFrame, types: dict[str, str], lengths: dict[str, int] | None = None) -> Column:
     """Array of the columns a row cannot be converted without loss."""
     checks = []
     for column, target in types.items():
-        checks.append(F.when(F.col(column).isNotNull() & F.col(column).try_cast(target).isNull(), F.lit(column)))
+        converted = F.col(column).try_cast(target)
+        lossy = F.col(column).isNotNull() & converted.isNull()
+        if target.lower().startswith(_EXACT):  # rounding is a loss too
+            lossy |= F.coalesce(F.col(column).try_cast(_WIDE) != converted.cast(_WIDE), F.lit(False))
+        checks.append(F.when(lossy, F.lit(column)))
     for column, limit in (lengths or {}).items():
         checks.append(F.when(F.char_length(F.col(column)) > limit, F.lit(column)))
     return F.array_distinct(F.array_compact(F.array(*checks))) if checks else F.array().cast("array<string>")
@@ -31,7 +39,8 @@ def convert_strict(df: DataFrame, types: dict[str, str], lengths: dict[str, int]
     """Converted rows and rejected rows (with ``failed_columns``).
 
     A value fails when its cast yields NULL from a non-NULL input (overflow,
-    bad format) or when a text exceeds its length limit.
+    bad format), when a number would be rounded, or when a text exceeds its
+    length limit.
     """
     checked = df.withColumn("failed_columns", conversion_failures(df, types, lengths))
     good = checked.where(F.size("failed_columns") == 0).drop("failed_columns")
@@ -43,10 +52,10 @@ def convert_strict(df: DataFrame, types: dict[str, str], lengths: dict[str, int]
 def convert_or_fail(df: DataFrame, types: dict[str, str], lengths: dict[str, int] | None = None) -> DataFrame:
     """Convert, or fail the job on the first lossy value (``raise_error``)."""
     failures = conversion_failures(df, types, lengths)
-    guarded = df.withColumn(
-        "_failed", F.when(F.size(failures) > 0, F.raise_error(F.concat(F.lit("lossy conversion of "), F.array_join(failures, ", "))))
-    )
-    return guarded.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+    error = F.raise_error(F.concat(F.lit("lossy conversion of "), F.array_join(failures, ", ")))
+    # Every column carries the check: one that no query reads would be optimized away.
+    checked = lambda value: F.when(F.size(failures) > 0, error).otherwise(value)
+    return df.select(*[checked(F.col(c).try_cast(types[c]) if c in types else F.col(c)).alias(c) for c in df.columns])
 
 
 def column_defaults(as_of: _dt.date | None = None, now: _dt.datetime | None = None) -> dict[str, dict[str, Column]]:

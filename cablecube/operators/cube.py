@@ -162,7 +162,11 @@ class Cube:
         dims = [d for d in self.dimensions if d.name in dims]
         derived = {a: c for d in dims if d.table is None for a, c in d.attributes.items() if a in needed}
         grain = [d.fact_key for d in dims if d.table is not None]
-        partial = aggregate(self.fact, [*grain, *[c.alias(a) for a, c in derived.items()]], chosen)
+        fact = self.fact
+        for dim in dims:
+            if dim.table is not None and dim.fact_key in where:  # a slice on the member key itself
+                fact = fact.where(F.col(dim.fact_key).isin(list(where[dim.fact_key])))
+        partial = aggregate(fact, [*grain, *[c.alias(a) for a, c in derived.items()]], chosen)
         for dim in dims:
             if dim.table is None:
                 continue

@@ -1,48 +1,40 @@
-"""Parent-child hierarchies resolved with a recursive query.
+"""Parent-child hierarchies resolved by joining ancestor pairs to themselves.
 
-The package table links each package to the one it extends. Ancestors are
-found with ``WITH RECURSIVE``: each step joins the frontier to the parent
-links, so the work is a sequence of distributed joins, one per level.
+Each round doubles the distance covered, so a chain of n nodes takes about
+log2(n) distributed joins, however long it is.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cablecube.sources.store import ensure_checkpoint_dir
+
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Every node with each of its ancestors and the distance.
 
     A node is its own ancestor at depth 0. The chain ends at a NULL parent
     or a parent that is not itself a node. In a cycle each ancestor is
-    listed once, at its smallest depth; the recursion stops after as many
-    steps as there are nodes, which bounds any cycle.
+    listed once, at its smallest depth.
     """
-    spark = nodes.sparkSession
-    view = f"_links_{uuid.uuid4().hex[:8]}"
-    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent")).where(F.col("node").isNotNull())
-    links.createOrReplaceTempView(view)
-    # Depth bound for cycles: a hierarchy of n nodes has paths of at most n - 1 steps.
-    limit = links.count()
-    walk = spark.sql(
-        f"""
-        WITH RECURSIVE walk(node, ancestor, depth) AS (
-            SELECT node, node, 0 FROM {view}
-            UNION ALL
-            SELECT w.node, l.parent, w.depth + 1
-            FROM walk w
-            JOIN {view} l ON l.node = w.ancestor
-            JOIN {view} p ON p.node = l.parent
-            WHERE w.depth < {limit}
-        )
-        SELECT node, ancestor, min(depth) AS depth FROM walk GROUP BY node, ancestor
-        """
-    )
-    return walk.select(
-        F.col("node").alias(node),
-        F.col("ancestor").alias(f"ancestor_{node}"),
-        F.col("depth").cast("int").alias("depth"),
+    ensure_checkpoint_dir(nodes.sparkSession)
+    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("ancestor")).where(F.col("node").isNotNull())
+    known = links.select(F.col("node").alias("ancestor")).distinct()
+    pairs = (
+        links.join(known, "ancestor", "left_semi")
+        .select("node", "ancestor", F.lit(1).alias("depth"))
+        .unionByName(links.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("depth")))
     )
+    seen = None
+    while True:
+        pairs = pairs.groupBy("node", "ancestor").agg(F.min("depth").alias("depth")).checkpoint(eager=True)
+        state = pairs.agg(F.count(F.lit(1)), F.sum("depth")).first()
+        if state == seen:
+            break
+        seen = state
+        further = pairs.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("further"), F.col("depth").alias("more"))
+        # Depth 0 pairs keep what is known already.
+        pairs = pairs.join(further, "ancestor").select("node", F.col("further").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"))
+    return pairs.select(F.col("node").alias(node), F.col("ancestor").alias(f"ancestor_{node}"), F.col("depth").cast("int").alias("depth"))

@@ -387,7 +387,7 @@ def insert_checked(
     given, the first column is numbered densely after it (an identity
     column). The insert fails, writing nothing, if any inserted row breaks a
     NOT NULL, length, value or (given ``parents``) reference rule, or
-    repeats an existing or inserted key.
+    repeats an existing or inserted key or other unique value.
     """
     from cablecube.operators.convert import apply_defaults
     from cablecube.operators.keys import assign_dense_keys
@@ -407,6 +407,9 @@ def insert_checked(
     )
     assert_no_violations(checked.where(F.size("_failed") > 0).select(F.lit(table).alias("table_name"), F.explode("_failed").alias("rule")))
     existing = store.read_or_empty(table, OPERATIONAL_SCHEMAS[table])
-    combined = existing.select(key).unionByName(shaped.select(key))
-    assert_no_violations(duplicate_values(combined, table, key))
+    for column in (key, *UNIQUE_COLUMNS.get(table, ())):
+        new = shaped.select(column)
+        held = existing.select(column).unionByName(new)
+        # Values that stored rows repeat among themselves do not concern the insert.
+        assert_no_violations(duplicate_values(held.join(new.distinct(), column, "left_semi"), table, column))
     return store.append(table, shaped)

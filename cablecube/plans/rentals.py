@@ -3,10 +3,13 @@ approximate summaries and the clustered rewrite of the rentals table."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from cablecube.operators.sampling import percent_count
 from cablecube.functions.dates import month_diff, month_start
 from cablecube.operators.joins import skew_join
 from cablecube.plans.billing import DEFAULT_AS_OF, MONTHLY_INVOICING_SQL, billing_terms_of, invoices_of
@@ -144,7 +147,7 @@ def heavy_movies_of(rentals: DataFrame, share: float = 0.001) -> DataFrame:
     orders = distinct_orders(rentals).select("movie_id")
     total = orders.count()
     counts = orders.groupBy("movie_id").agg(F.count(F.lit(1)).alias("orders_estimate"))
-    return counts.where(F.col("orders_estimate") >= F.lit(share * total)).select(
+    return counts.where(F.col("orders_estimate") >= percent_count(total, Decimal(str(share)) * 100)).select(
         "movie_id", F.col("orders_estimate").cast("double").alias("orders_estimate")
     )
 

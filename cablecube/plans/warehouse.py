@@ -183,11 +183,13 @@ def fact_payments_rows(payments: DataFrame, invoices: DataFrame, methods: DataFr
 
 def load_dim_subscribers(store: TableStore, subscribers: DataFrame, existing: DataFrame | None = None, tag=None) -> DataFrame:
     """Append unseen subscribers; existing rows are never touched."""
-    if not store.exists("dim_subscribers"):
-        base = existing if existing is not None else _empty(subscribers.sparkSession, "dim_subscribers")
-        store.replace("dim_subscribers", _shape(base, "dim_subscribers"), tag)
-    current = store.read("dim_subscribers", WAREHOUSE_SCHEMAS["dim_subscribers"])
-    return store.append("dim_subscribers", dim_subscribers_rows(subscribers, current), tag)
+    # Both writes become visible together, so a stopped run leaves no half-loaded table under its tag.
+    with store.batch():
+        if not store.exists("dim_subscribers"):
+            base = existing if existing is not None else _empty(subscribers.sparkSession, "dim_subscribers")
+            store.replace("dim_subscribers", _shape(base, "dim_subscribers"), tag)
+        current = store.read("dim_subscribers", WAREHOUSE_SCHEMAS["dim_subscribers"])
+        return store.append("dim_subscribers", dim_subscribers_rows(subscribers, current), tag)
 
 
 def load_dim_channel_group(store: TableStore, groups: DataFrame, existing: DataFrame | None = None, tag=None) -> DataFrame:

@@ -49,7 +49,7 @@ def shared_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root.removeprefix("file:")
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -107,8 +107,9 @@ class TableStore:
             try:
                 for row in self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_dir()).collect():
                     logs.setdefault(row.table, []).append(row)
-            except AnalysisException:
-                pass
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":  # no table written yet
+                    raise
             self._logs = {t: sorted(rows, key=lambda r: r.version) for t, rows in logs.items()}
         return self._logs
 

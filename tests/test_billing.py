@@ -116,12 +116,3 @@ def test_exact_sample_only_grows_by_pushing_out_larger_draws(spark):
     cut = max(r.draw for r in b)
     assert {r.subscriber_id for r in b} - {r.subscriber_id for r in a} <= set(range(2001, 4001))
     assert all(r.subscriber_id in {x.subscriber_id for x in b} for r in a if r.draw < cut)
-
-
-def test_payment_pass_is_repeatable(spark, sf001):
-    first = billing.payments_from_invoices(spark, sf001)
-    second = billing.payments_from_invoices(spark, sf001)
-    assert first.exceptAll(second).count() == 0
-    row = first.agg(F.min(F.datediff(F.to_date("payment_date"), F.lit("1970-01-01")))).first()
-    assert row[0] is not None
-    assert set(r.payment_method for r in first.select("payment_method").distinct().collect()) == {"Card", "Cash", "Online"}

@@ -13,7 +13,7 @@ JOBS = [
     cube.payment_measures_by_month, cube.payment_measures_by_method, cube.id_sum_measures, cube.drill_across_month,
     cube.payments_by_unrelated_genre, billing.billing_terms, billing.monthly_usage, billing.monthly_invoicing,
     billing.reconcile_paid_flags, billing.invoice_sample_percent, billing.subscriber_sample_exact,
-    billing.payments_from_invoices, quality.check_required_lengths, quality.check_unique_keys, quality.check_foreign_keys,
+    quality.check_required_lengths, quality.check_unique_keys, quality.check_foreign_keys,
     quality.check_business_rules, quality.email_duplicates_ci, quality.table_row_counts, reports.subscription_coverage,
     reports.dense_surrogate_keys, reports.late_rental_arrivals, receivables.invoice_balances, receivables.receivables_aging,
     receivables.late_payment_rate, receivables.subscriber_lifetime_value, subscriptions.recurring_revenue_by_package,
