@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cablecube.functions.text import char_length
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
+#: Parts that the rows of one referenced value are dealt to.
+SALTS = 32
 
 
 def not_null_rules(columns) -> list[tuple[str, Column]]:
@@ -71,23 +73,37 @@ def missing_values(child: DataFrame, column: str, parent: DataFrame, parent_colu
     return values.join(parent_keys, F.col("_value") == F.col("_pk"), "left_anti")
 
 
+def _salt(*columns: str) -> Column:
+    """A number below ``SALTS`` drawn from a row's own values, so repeated runs agree."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+
+
+def _for_every_salt(missing: DataFrame) -> DataFrame:
+    """Each missing value once per salt, to meet the rows of a hot value in several tasks."""
+    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))
+    return missing.select("_value", F.explode(salts).alias("_salt"))
+
+
 def flag_missing(child: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's non-NULL reference has no parent row.
 
     Only the (usually tiny) set of missing values is joined back to the
-    child rows; the optimizer broadcasts it when it is small.
+    child rows; the optimizer broadcasts it when it is small. Otherwise the
+    rows of one value, or of none, are dealt to ``SALTS`` parts.
     """
-    missing = missing_values(child, column, parent, parent_column).select(F.col("_value"), F.lit(True).alias(flag))
-    joined = child.join(missing, child[column] == missing["_value"], "left").drop("_value")
+    missing = _for_every_salt(missing_values(child, column, parent, parent_column)).withColumn(flag, F.lit(True))
+    salted = child.withColumn("_row_salt", _salt(*child.columns))
+    same = (salted[column] == missing["_value"]) & (salted["_row_salt"] == missing["_salt"])
+    joined = salted.join(missing, same, "left").drop("_value", "_salt", "_row_salt")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def missing_references(child: DataFrame, table: str, key: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference is absent from the parent."""
-    missing = missing_values(child, column, parent, parent_column)
-    refs = child.select(F.col(key).cast("bigint").alias("row_key"), F.col(column).alias("_ref"))
+    missing = _for_every_salt(missing_values(child, column, parent, parent_column))
+    refs = child.select(F.col(key).cast("bigint").alias("row_key"), F.col(column).alias("_ref")).withColumn("_row_salt", _salt("row_key"))
     return (
-        refs.join(missing, F.col("_ref") == F.col("_value"), "inner")
+        refs.join(missing, (F.col("_ref") == F.col("_value")) & (F.col("_row_salt") == F.col("_salt")), "inner")
         .select(
             F.lit(table).alias("table_name"),
             F.lit(f"fk:{column}").alias("rule"),

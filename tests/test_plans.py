@@ -50,3 +50,27 @@ def test_cube_scan_reads_only_needed_columns(spark, sf0001, capsys):
     plan = _plan(cube.revenue_by_year_genre(spark, sf0001), capsys)
     assert "ReadSchema: struct<order_id:bigint,movie_id:bigint,order_date:timestamp_ntz,amount:decimal(10,2)>" in plan
     assert "subscriber_id" not in plan
+
+
+def test_rows_of_one_reference_spread_over_tasks(spark):
+    """Without a broadcast, the rows of a hot key must not meet in one task."""
+    from pyspark.sql import functions as F
+
+    from cablecube.operators.quality import flag_missing, missing_references
+
+    rentals = spark.range(4000).select(F.col("id").alias("order_id"), F.when(F.col("id") % 4 > 0, 7).cast("bigint").alias("subscriber_id"))
+    subscribers = spark.createDataFrame([(1,)], "subscriber_id bigint")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        flagged = flag_missing(rentals, "subscriber_id", subscribers, "subscriber_id", "orphan")
+        for orphan, rows in ((True, 3000), (False, 1000)):
+            tasks = [r["count"] for r in flagged.where(F.col("orphan") == orphan).groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(tasks) == rows and max(tasks) < 0.6 * rows
+        missing = missing_references(rentals, "rentals", "order_id", "subscriber_id", subscribers, "subscriber_id")
+        assert missing.count() == 3000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
