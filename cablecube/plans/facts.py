@@ -23,10 +23,19 @@ def distinct_orders(rentals: DataFrame) -> DataFrame:
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """One row per payment_id of the payments."""
+    """One row per payment_id of the payments, for uses that need no text column."""
     return distinct_by_key(payments, "payment_id")
 
 
+def distinct_payments_with_method(payments: DataFrame) -> DataFrame:
+    """One row per payment_id with all columns.
+
+    Copies are equal rows. Comparing them whole keeps the aggregate on hashes;
+    by key alone, the text column would make it sort all payments.
+    """
+    return payments.distinct()
+
+
 def order_fact_rows(rentals: DataFrame) -> DataFrame:
     """Order fact rows: one per distinct order_id, dated by a yyyymmdd key."""
     return distinct_orders(rentals).select(
@@ -67,7 +76,7 @@ def payment_lookup(payments: DataFrame, invoices: DataFrame, methods: DataFrame,
     """Distinct payments that have an invoice, with its subscriber and the
     method key of the member whose name equals the upper-cased method
     (trimmed only when ``trim``); the key is NULL when no member matches."""
-    pays = distinct_payments(payments)
+    pays = distinct_payments_with_method(payments)
     inv = invoices.select(F.col("invoice_id").alias("_inv_id"), F.col("subscriber_id"))
     with_invoice = pays.join(inv, pays["invoice_id"] == inv["_inv_id"], "inner").drop("_inv_id")
     staged = with_invoice.withColumn("_lookup", normalize_label("payment_method", trim=trim))
@@ -120,7 +129,7 @@ def matched_payment_rows(payments: DataFrame, invoices: DataFrame, trim: bool =
     ``trim``) is one of the member names; the names are a small distinct set
     met with a semi join, so no keys are assigned.
     """
-    pays = distinct_payments(payments)
+    pays = distinct_payments_with_method(payments)
     inv = invoices.select(F.col("invoice_id").alias("_inv_id"), F.col("subscriber_id"))
     with_invoice = pays.join(inv, pays["invoice_id"] == inv["_inv_id"], "inner").drop("_inv_id")
     staged = with_invoice.withColumn("_lookup", normalize_label("payment_method", trim=trim))

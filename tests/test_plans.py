@@ -52,6 +52,14 @@ def test_cube_scan_reads_only_needed_columns(spark, sf0001, capsys):
     assert "subscriber_id" not in plan
 
 
+def test_payment_copies_are_removed_by_hash(spark, sf0001, capsys):
+    from cablecube.plans.facts import distinct_payments_with_method
+    from cablecube.sources.tables import scan_table
+
+    plan = _plan(distinct_payments_with_method(scan_table(spark, sf0001, "payments")), capsys)
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_rows_of_one_reference_spread_over_tasks(spark):
     """Without a broadcast, the rows of a hot key must not meet in one task."""
     from pyspark.sql import functions as F
