@@ -24,6 +24,11 @@ def date_from_key(k) -> Column:
     return F.to_date(_col(k).cast("string"), "yyyyMMdd")
 
 
+def month_part(k) -> Column:
+    """The month of a ``yyyymmdd`` integer key as ``yyyymm`` text, ``none`` for NULL: names a part of a stored table."""
+    return F.coalesce(F.floor(_col(k) / 100).cast("string"), F.lit("none"))
+
+
 def date_only(ts) -> Column:
     """Drop the time of day."""
     return F.to_date(_col(ts))

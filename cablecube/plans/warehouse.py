@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablecube.functions.dates import date_key, day_name, iso_weekday, month_name, to_date_value
+from cablecube.functions.dates import date_key, day_name, iso_weekday, month_name, month_part, to_date_value
 from cablecube.operators.keys import assign_dense_keys, max_key
 from cablecube.operators.lookups import distinct_by_key, lookup_no_match, update_by_key
 from cablecube.plans.facts import order_fact_rows, payment_fact_rows, payment_lookup, payment_method_members, split_payment_lookup
@@ -226,8 +226,11 @@ def load_dim_date(store: TableStore, spark: SparkSession, start=DEFAULT_CALENDAR
 
 
 def load_fact_orders(store: TableStore, rentals: DataFrame, mode: str = "skip", tag=None) -> DataFrame:
-    current = store.read_or_empty("fact_orders", WAREHOUSE_SCHEMAS["fact_orders"])
-    return store.append("fact_orders", fact_orders_rows(rentals, current, mode), tag)
+    """Append unseen orders to the fact, which is stored by month."""
+    schema = WAREHOUSE_SCHEMAS["fact_orders"]
+    rows = fact_orders_rows(rentals, store.read_or_empty("fact_orders", schema), mode)
+    store.write_parts("fact_orders", rows, month_part("date_key"), tag=tag)
+    return store.read("fact_orders", schema)
 
 
 def load_fact_subscriptions(store: TableStore, subscriptions: DataFrame, tag=None) -> DataFrame:
@@ -436,17 +439,23 @@ def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_orders(store: TableStore, batch: DataFrame, tag=None) -> DataFrame:
-    """Upsert a batch of order fact rows by order_id in one replace.
+    """Upsert a batch of order fact rows by order_id, rewriting only the months it touches.
 
     A batch row replaces the stored row with its order_id, other batch rows
-    are inserted and unmatched stored rows stay. The new version becomes
-    visible only when fully written, so readers never see a half merge,
-    and re-running the same merge gives the same table.
+    are inserted and unmatched stored rows stay. Touched are the months of the
+    batch and those that its stored rows leave. They change together and only
+    when fully written, so readers never see a half merge, and re-running the
+    same merge gives the same table.
     """
-    current = store.read("fact_orders", WAREHOUSE_SCHEMAS["fact_orders"])
+    schema = WAREHOUSE_SCHEMAS["fact_orders"]
+    month = month_part("date_key")
     incoming = _shape(distinct_by_key(batch, "order_id"), "fact_orders")
-    kept = current.join(incoming.select("order_id"), "order_id", "left_anti")
-    return store.replace("fact_orders", kept.unionByName(incoming), tag)
+    left = store.read("fact_orders", schema).join(incoming.select("order_id"), "order_id", "left_semi")
+    touched = [row[0] for row in incoming.select(month).union(left.select(month)).distinct().collect()]
+    if touched:
+        kept = store.read_parts("fact_orders", schema, touched).join(incoming.select("order_id"), "order_id", "left_anti")
+        store.write_parts("fact_orders", kept.unionByName(incoming), month, touched, tag)
+    return store.read("fact_orders", schema)
 
 
 # ------------------------------------------------------- result SQL

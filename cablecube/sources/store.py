@@ -5,6 +5,7 @@ an append-only commit log next to it. A replace therefore never overwrites
 a path that a running plan may still be reading, readers never see a
 half-written table, and a stopped job leaves the previous version intact.
 Nothing is ever deleted: old versions stay until an operator prunes them.
+A table can be stored in parts, such as months, that are replaced one by one.
 
 The root must be a folder every executor can reach (HDFS, S3, a shared
 mount). ``shared_root`` takes it from the session's ``spark.checkpoint.dir``.
@@ -18,8 +19,11 @@ import os
 import tempfile
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -63,6 +67,10 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "cablecube", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def _is_part(folder: str) -> bool:
+    return os.path.basename(folder).startswith("part=")
+
+
 def _new_version() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -121,8 +129,11 @@ class TableStore:
         folders: list[str] = []
         for commit in self.commits(name):
             if commit.kind == "replace":
-                folders = [commit.folder]
-            else:
+                folders = []
+            elif commit.kind in ("part", "drop"):
+                part = os.path.basename(commit.folder)
+                folders = [f for f in folders if _is_part(f) and os.path.basename(f) != part]
+            if commit.kind != "drop":
                 folders.append(commit.folder)
         return folders
 
@@ -170,15 +181,19 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, partition_by=None, **options) -> str:
         entry = self.stage(name, df, kind, tag, partition_by, **options)
-        name, version, kind, folder, tag = entry
+        self._record([entry])
+        return entry[3]
+
+    def _record(self, entries: list[tuple]) -> None:
+        """Commit entries now, or with the open batch of this thread."""
         with self._lock:
             logs = self._read_commits()
             if self._pending is not None:
-                self._pending.append(entry)
+                self._pending.extend(entries)
             else:
-                self._commit([entry])
-            logs[name] = logs.get(name, []) + [Row(table=name, version=version, kind=kind, folder=folder, tag=tag)]
-        return folder
+                self._commit(entries)
+            for name, version, kind, folder, tag in entries:
+                logs[name] = logs.get(name, []) + [Row(table=name, version=version, kind=kind, folder=folder, tag=tag)]
 
     def _commit(self, entries: list[tuple]) -> None:
         """Append commit entries to the log in one small file (atomic on commit)."""
@@ -220,6 +235,38 @@ class TableStore:
         self._write(name, df, "append", tag)
         return self.read(name, df.schema)
 
+    def write_parts(self, name: str, df: DataFrame, part: Column, replaced: Collection[str] = (), tag: str | None = None) -> DataFrame:
+        """Write rows into one folder per value of ``part``, a text that is never null.
+
+        Parts listed in ``replaced`` get these rows as their whole content, and
+        none if there are none; other parts keep what they hold and gain the
+        rows. Files of untouched parts stay as they are. Returns the rows
+        written, with their part.
+        """
+        version = _new_version()
+        folder = os.path.join(self._table_dir(name), f"v-{version}")
+        # Rebalancing writes few files per part and splits a part that is large.
+        df.withColumn("part", part).hint("rebalance", F.col("part")).write.mode("errorifexists").partitionBy("part").parquet(folder)
+        written = self.spark.read.schema(StructType([*df.schema.fields, StructField("part", StringType())])).parquet(folder)
+        found = {row.part for row in written.select("part").distinct().collect()}
+        entries = [(name, version, "part" if p in replaced else "append", f"{folder}/part={p}", tag) for p in sorted(found)]
+        entries += [(name, version, "drop", f"{folder}/part={p}", tag) for p in sorted(set(replaced) - found)]
+        self._record(entries or [(name, version, "append", folder, tag)])
+        return written
+
+    def read_parts(self, name: str, schema: StructType, parts: Collection[str]) -> DataFrame:
+        """Rows of some parts, and any rows that were stored without parts."""
+        wanted = {f"part={p}" for p in parts}
+        folders = [f for f in self.live_folders(name) if not _is_part(f) or os.path.basename(f) in wanted]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def compact(self, name: str, schema: StructType, part: Column, most: int = 16) -> None:
+        """Rewrite the parts that many small appends have spread over more than ``most`` folders."""
+        spread = Counter(os.path.basename(f)[5:] for f in self.live_folders(name) if _is_part(f))
+        crowded = [p for p, n in spread.items() if n > most]
+        if crowded:
+            self.write_parts(name, self.read_parts(name, schema, crowded), part, crowded)
+
     def tables(self) -> list[str]:
         """Names of the tables that have at least one committed version."""
         return sorted(name for name in self._all_commits() if self.live_folders(name))

@@ -4,34 +4,36 @@ Sources are folders of Parquet files that grow as data arrives; each run
 (``availableNow``) processes every file not yet seen, in arrival order, and
 stops, keeping its progress in a checkpoint so the next run resumes there.
 
-* Repeated rows are removed with ``dropDuplicatesWithinWatermark`` keyed by
-  the business id. Its state is bounded by a watermark: rows may arrive up
-  to ``max_lateness`` after newer ones, so older state can be dropped.
-* The watermark runs on a day or month start derived from the time column
-  (watermarks need ``TIMESTAMP``; the tables store ``TIMESTAMP_NTZ``), and
-  aggregates group on that same column, so their state is evicted too.
-* Aggregates run in update mode; each micro-batch appends the groups it
-  changed, with their running values and the batch id, to a result log.
-  The current result is the latest value per group. A micro-batch replayed
-  after a failure appends identical rows, which reading ignores.
-* The order fact uses the file sink, whose own commit log makes appends
-  exactly once across restarts.
+Each micro-batch is merged into stored tables, which are current after every
+batch. The order fact itself tells which orders are already counted, so there is
+no watermark: a row counts in its own month however late it comes. Everything a
+micro-batch changes is committed at once, and a batch that is replayed after a
+failure finds its orders stored and changes nothing. Tables are stored by month,
+so the cost of a batch follows the months it touches, not the history.
 """
 
 from __future__ import annotations
 
-import contextlib
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cablecube.functions.dates import date_key
+from cablecube.functions.dates import date_from_key, date_key, month_part
+from cablecube.operators.lookups import lookup_no_match
+from cablecube.plans.facts import order_fact_rows
 from cablecube.sources.schemas import OPERATIONAL_SCHEMAS, WAREHOUSE_SCHEMAS
+from cablecube.sources.store import TableStore
 
-DEFAULT_LATENESS_DAYS = 121
+#: Result tables of the rental stream, each with its keys first and its sums last.
+TOTALS = {
+    "monthly_usage": StructType().add("subscriber_id", "long").add("month", "date").add("movie_sum", "decimal(20,2)"),
+    "daily_revenue": StructType().add("order_day", "date").add("orders_count", "long").add("amount", "decimal(20,2)"),
+}
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a table's files from ``folder`` with its declared schema."""
     reader = spark.readStream.schema(OPERATIONAL_SCHEMAS[table])
     if files_per_batch:
@@ -39,160 +41,93 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def _event(col: Column) -> Column:
-    """A TIMESTAMP event time for watermarks, from a date-valued column."""
-    return col.cast("timestamp")
-
-
-@contextlib.contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Start a new stream with ``partitions`` state partitions.
-
-    A stream fixes its state partition count when it first starts and keeps
-    it in the checkpoint, so the setting only matters while starting; the
-    session value is restored right after.
-    """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None, path: str | None = None) -> None:
-    with _state_partitions(spark, state_partitions) if spark is not None else contextlib.nullcontext():
-        started = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-        query = started.start(path) if path else started.start()
-    query.awaitTermination()
-
-
-def _append_log(log_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_dir)
-
-    return write
-
-
-def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of each group in an update log (latest batch wins)."""
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def _merge_each_batch(stream: DataFrame, merge, checkpoint: str) -> None:
+    writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 # ------------------------------------------------------------- rentals
 
 
-def deduplicated_rentals(stream: DataFrame, event: Column, lateness_days: int) -> DataFrame:
-    """Drop repeated order ids within the lateness bound."""
-    return (
-        stream.withColumn("_event", event)
-        .withWatermark("_event", f"{lateness_days} days")
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
-
+def _append_orders(store: TableStore, rentals: DataFrame) -> DataFrame:
+    """Store the orders that the fact lacks and return them.
 
-def run_monthly_usage(
-    spark: SparkSession,
-    source: str,
-    log_dir: str,
-    checkpoint: str,
-    lateness_days: int = DEFAULT_LATENESS_DAYS + 31,
-    files_per_batch: int | None = 1,
-    state_partitions: int | None = None,
-) -> None:
-    """Keep rental spend per subscriber and month current from arriving rentals.
-
-    The event column is the month start, so the lateness bound adds a month
-    to the rentals' own bound.
+    Copies of an order have its date, so only the months of the batch are searched.
     """
-    month = _event(F.trunc(F.to_date("order_date"), "month"))
-    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals", files_per_batch), month, lateness_days)
-    usage = rows.groupBy("subscriber_id", "_event").agg(F.sum("amount").alias("movie_sum"))
-    _run(usage.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint, spark, state_partitions)
-
-
-def monthly_usage_result(spark: SparkSession, log_dir: str) -> DataFrame:
-    log = spark.read.parquet(log_dir)
-    current = latest_per_key(log, ["subscriber_id", "_event"], ["movie_sum"])
-    return current.select("subscriber_id", F.to_date("_event").alias("month"), F.col("movie_sum").cast("decimal(20,2)").alias("movie_sum"))
-
-
-def run_daily_revenue(
-    spark: SparkSession,
-    source: str,
-    log_dir: str,
-    checkpoint: str,
-    lateness_days: int = DEFAULT_LATENESS_DAYS,
-    files_per_batch: int | None = 1,
-    state_partitions: int | None = None,
-) -> None:
-    """Keep order count and revenue per day current; late rows count in their own day."""
-    day = _event(F.to_date("order_date"))
-    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals", files_per_batch), day, lateness_days)
-    daily = rows.groupBy("_event").agg(F.count(F.lit(1)).alias("orders_count"), F.sum("amount").alias("amount"))
-    _run(daily.writeStream.outputMode("update").foreachBatch(_append_log(log_dir)), checkpoint, spark, state_partitions)
-
-
-def daily_revenue_result(spark: SparkSession, log_dir: str) -> DataFrame:
-    current = latest_per_key(spark.read.parquet(log_dir), ["_event"], ["orders_count", "amount"])
-    return current.select(
-        F.to_date("_event").alias("order_day"),
-        F.col("orders_count").cast("bigint").alias("orders_count"),
-        F.col("amount").cast("decimal(20,2)").alias("amount"),
-    )
-
-
-def run_order_fact_append(
-    spark: SparkSession,
-    source: str,
-    fact_dir: str,
-    checkpoint: str,
-    lateness_days: int = DEFAULT_LATENESS_DAYS,
-    files_per_batch: int | None = 1,
-    state_partitions: int | None = None,
-) -> None:
-    """Append arriving rentals to the order fact exactly once per order id."""
-    day = _event(F.to_date("order_date"))
-    rows = deduplicated_rentals(read_arrivals(spark, source, "rentals", files_per_batch), day, lateness_days)
-    fact = rows.select("order_id", date_key("order_date").alias("date_key"), "subscriber_id", "movie_id", "amount")
-    _run(fact.writeStream.format("parquet").outputMode("append"), checkpoint, spark, state_partitions, path=fact_dir)
-
-
-def order_fact_result(spark: SparkSession, fact_dir: str) -> DataFrame:
-    return spark.read.schema(WAREHOUSE_SCHEMAS["fact_orders"]).parquet(fact_dir)
+    months = [row[0] for row in rentals.select(month_part(date_key("order_date"))).distinct().collect()]
+    known = store.read_parts("fact_orders", WAREHOUSE_SCHEMAS["fact_orders"], months)
+    return store.write_parts("fact_orders", lookup_no_match(order_fact_rows(rentals), known, "order_id"), month_part("date_key"))
+
+
+def _add_totals(store: TableStore, table: str, orders: DataFrame) -> None:
+    """Add new orders to the stored sums of their months."""
+    day = date_from_key("date_key")
+    if table == "monthly_usage":
+        keys, added = ["subscriber_id", "month"], orders.select("subscriber_id", F.trunc(day, "month").alias("month"), F.col("amount").alias("movie_sum"))
+    else:
+        keys, added = ["order_day"], orders.select(day.alias("order_day"), F.lit(1).cast("long").alias("orders_count"), "amount")
+    schema = TOTALS[table]
+    months = [row.part for row in orders.select("part").distinct().collect()]
+    if not months:
+        return
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
+    merged = store.read_parts(table, schema, months).unionByName(added).groupBy(*keys).agg(*sums)
+    store.write_parts(table, merged, month_part(date_key(keys[-1])), months)
 
 
-# ------------------------------------------------------------ payments
+def run_rentals(
+    spark: SparkSession, source: str, store_dir: str, checkpoint: str, totals: Collection[str] = tuple(TOTALS), files_per_batch: int | None = None
+) -> None:
+    """Append arriving rentals to ``fact_orders``, once per order id, and keep ``totals`` current.
 
+    ``monthly_usage`` is rental spend per subscriber and month, ``daily_revenue``
+    order count and revenue per day. One stream writes to a store folder; its
+    ``totals`` stay the same from the first run on.
+    """
+    store = TableStore(spark, store_dir)
 
-def run_paid_invoices(spark: SparkSession, source: str, log_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> None:
-    """Record the invoice ids that arriving payments name.
+    def merge(batch: DataFrame) -> None:
+        with store.batch():
+            orders = _append_orders(store, batch)
+            for table in totals:
+                _add_totals(store, table, orders)
 
-    Set semantics need no state: each micro-batch appends its distinct
-    invoice ids, and repeats (copies, replays, second payments) are harmless.
-    """
-    ids = read_arrivals(spark, source, "payments", files_per_batch).select("invoice_id").where(F.col("invoice_id").isNotNull())
+    _merge_each_batch(read_arrivals(spark, source, "rentals", files_per_batch), merge, checkpoint)
+    store.compact("fact_orders", WAREHOUSE_SCHEMAS["fact_orders"], month_part("date_key"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_dir)
 
-    _run(ids.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+def rental_result(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    """``fact_orders`` or one of the totals as last committed."""
+    return TableStore(spark, store_dir).read_or_empty(table, TOTALS.get(table) or WAREHOUSE_SCHEMAS[table])
 
 
-def invoices_with_paid_flags(invoices: DataFrame, paid_log: DataFrame) -> DataFrame:
-    """Invoices with ``is_paid`` true exactly when some payment named them."""
-    paid = paid_log.select(F.col("invoice_id").alias("_paid")).distinct()
-    flagged = invoices.join(paid, invoices["invoice_id"] == paid["_paid"], "left")
-    cols = OPERATIONAL_SCHEMAS["invoices"].fieldNames()
-    return flagged.select(*[F.col("_paid").isNotNull().alias(c) if c == "is_paid" else invoices[c] for c in cols])
+# ------------------------------------------------------------ payments
 
 
+def run_paid_invoices(spark: SparkSession, source: str, invoices: DataFrame, store_dir: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Mark stored invoices paid as payments that name them arrive.
 
-def publish_paid_flags(store, invoices: DataFrame, paid_log: DataFrame) -> DataFrame:
-    """Write the invoices with flags from the paid log as the stored table."""
-    return store.replace("invoices", invoices_with_paid_flags(invoices, paid_log))
+    The first run stores ``invoices`` with all flags cleared. Copies, second
+    payments and payments for absent invoices change nothing.
+    """
+    store = TableStore(spark, store_dir)
+    schema = OPERATIONAL_SCHEMAS["invoices"]
+    month = month_part(date_key("invoice_date"))
+    if not store.exists("invoices"):
+        store.write_parts("invoices", invoices.select(*schema.fieldNames()).withColumn("is_paid", F.lit(False)), month)
+
+    def merge(batch: DataFrame) -> None:
+        named = batch.select("invoice_id").distinct()
+        newly = store.read("invoices", schema).where(~F.col("is_paid")).join(named, "invoice_id", "left_semi")
+        months = [row[0] for row in newly.select(month).distinct().collect()]
+        if months:
+            rows = store.read_parts("invoices", schema, months).join(named.withColumn("_named", F.lit(True)), "invoice_id", "left")
+            flagged = rows.withColumn("is_paid", F.col("is_paid") | F.col("_named").isNotNull()).select(*schema.fieldNames())
+            store.write_parts("invoices", flagged, month, months)
+
+    _merge_each_batch(read_arrivals(spark, source, "payments", files_per_batch), merge, checkpoint)
+
+
+def invoice_result(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored invoices with their current flags."""
+    return TableStore(spark, store_dir).read("invoices", OPERATIONAL_SCHEMAS["invoices"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from cablecube.sources.store import TableStore, fresh_folder
 
@@ -58,3 +59,21 @@ def test_tags_mark_finished_steps(spark):
     store = TableStore(spark, fresh_folder(spark, "test-store"))
     store.replace("t", spark.range(1), tag="run-1")
     assert store.has_tag("t", "run-1") and not store.has_tag("t", "run-2")
+
+
+def test_parts_are_replaced_one_by_one(spark):
+    store = TableStore(spark, fresh_folder(spark, "test-store"))
+    part = (F.col("id") / 10).cast("int").cast("string")
+    schema = spark.range(1).schema
+    store.append("t", spark.range(3))  # stored without parts
+    store.write_parts("t", spark.range(10, 13), part)
+    assert _ids(store.read("t")) == [0, 1, 2, 10, 11, 12]
+    store.write_parts("t", store.read_parts("t", schema, ["0"]).where("id > 0"), part, ["0"])
+    ones = [f for f in store.live_folders("t") if f.endswith("part=1")]
+    store.write_parts("t", spark.range(20, 22), part, ["0", "2"])
+    assert _ids(store.read("t")) == [10, 11, 12, 20, 21]
+    assert [f for f in store.live_folders("t") if f.endswith("part=1")] == ones
+    for i in range(13, 16):
+        store.write_parts("t", spark.range(i, i + 1), part)
+    store.compact("t", schema, part, most=2)
+    assert len(store.live_folders("t")) == 2 and _ids(TableStore(spark, store.root).read("t", schema)) == [10, 11, 12, 13, 14, 15, 20, 21]
