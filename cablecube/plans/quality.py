@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablecube.functions.text import fold_email
+from cablecube.operators.lookups import distinct_by_key
 from cablecube.operators.quality import (
     assert_no_violations,
     duplicate_values,
@@ -373,6 +374,33 @@ OPERATIONAL_LOAD_SQL = " UNION ALL ".join(
 )
 
 
+def insert_unseen(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    """Insert the rows whose package name or e-mail nobody holds yet, and report every row.
+
+    Names are compared without edge white space and in lower case. A row is
+    refused if a stored row or an arriving row with a lower id has its value;
+    ``holder_id`` tells which. Refused rows go to ``refused_<table>`` with the
+    column that failed. Rows already stored are refused too, so a batch can be
+    inserted again. A missing value clashes with nothing.
+    """
+    key, (column,) = primary_key(table), UNIQUE_COLUMNS[table]
+    schema = OPERATIONAL_SCHEMAS[table]
+    stored = store.read_or_empty(table, schema)
+    arriving = distinct_by_key(rows.select(*schema.fieldNames()), key)
+    values = stored.select(key, column, F.lit(True).alias("_old")).unionByName(arriving.select(key, column, F.lit(False).alias("_old")))
+    first = values.groupBy(fold_email(column).alias("_value")).agg(
+        F.min(F.when(F.col("_old"), F.col(key))).alias("_stored"), F.min(F.when(~F.col("_old"), F.col(key))).alias("_arriving")
+    )
+    again = stored.select(F.col(key).alias("_again")).distinct()
+    holder = F.coalesce("_stored", F.when(F.col("_arriving") < F.col(key), F.col("_arriving")), "_again")
+    judged = arriving.join(first, fold_email(column) == F.col("_value"), "left").join(again, F.col(key) == F.col("_again"), "left")
+    with store.batch():
+        decided = store.replace(f"arrived_{table}", judged.select(*schema.fieldNames(), holder.alias("holder_id")))
+        store.append(table, decided.where(F.col("holder_id").isNull()).drop("holder_id"))
+        store.append(f"refused_{table}", decided.where(F.col("holder_id").isNotNull()).withColumn("failed_column", F.lit(column)))
+    return decided.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.col("holder_id").isNull().alias("inserted"), "holder_id")
+
+
 def insert_checked(
     store: TableStore,
     table: str,

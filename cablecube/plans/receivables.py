@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cablecube.functions.dates import month_start, to_date_value
 from cablecube.functions.text import fold_label
+from cablecube.operators.running import running_sums
 from cablecube.plans.facts import distinct_orders, distinct_payments
+from cablecube.sources.store import TableStore, fresh_folder
 from cablecube.sources.tables import scan_tables
 
 SUM_TYPE = "decimal(20,2)"
@@ -203,6 +205,83 @@ def collections_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return collections_by_month_of(t["invoices"], t["payments"])
 
 
+# ------------------------------------------------------------ statements
+
+
+def account_statement_of(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    owner = invoices.select("invoice_id", "subscriber_id")
+    paid = distinct_payments(payments).join(owner, "invoice_id")
+    entries = invoices.select(
+        "subscriber_id", F.col("invoice_date").alias("entry_date"), F.lit("invoice").alias("entry_type"), F.col("invoice_id").alias("entry_id"), F.col("total_amount").alias("amount")
+    ).unionByName(
+        paid.select(
+            "subscriber_id",
+            F.to_date("payment_date").alias("entry_date"),
+            F.lit("payment").alias("entry_type"),
+            F.col("payment_id").alias("entry_id"),
+            (-F.col("amount_paid")).cast("decimal(10,2)").alias("amount"),
+        )
+    )
+    # "invoice" sorts before "payment".
+    sums = {"entry_no": F.lit(1).cast("bigint"), "balance": F.col("amount")}
+    numbered = running_sums(entries, "subscriber_id", month_start("entry_date"), ["entry_date", "entry_type", "entry_id"], sums)
+    return numbered.select("subscriber_id", "entry_no", "entry_date", "entry_type", "entry_id", "amount", F.col("balance").cast(SUM_TYPE).alias("balance"))
+
+
+def account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every subscriber's invoices and payments in date order with the running balance."""
+    t = scan_tables(spark, source_dir, ["invoices", "payments"])
+    return account_statement_of(t["invoices"], t["payments"])
+
+
+def apply_cash(store: TableStore, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Settle invoices with their own payments, then with their subscriber's credit.
+
+    Credit is what was paid beyond an invoice's due amount, and credit notes
+    (negative totals). It fills the subscriber's short invoices, earliest due date
+    first. Payments of no positive amount or without an invoice go to
+    ``quarantine_payments`` with the reason, credit that is left to
+    ``unused_credit``; the applied cash is stored as ``cash_application``.
+    """
+    known = invoices.select("invoice_id", F.lit(True).alias("_known"))
+    reason = F.when(~F.coalesce(F.col("amount_paid") > 0, F.lit(False)), "amount not positive").when(F.col("_known").isNull(), "invoice missing")
+    checked = distinct_payments(payments.select("payment_id", "invoice_id", "payment_date", "amount_paid")).join(known, "invoice_id", "left")
+    checked = checked.withColumn("reason", reason).drop("_known")
+    paid = checked.where(F.col("reason").isNull()).groupBy("invoice_id").agg(F.sum("amount_paid").alias("_paid"))
+    zero = F.lit(0).cast(SUM_TYPE)
+    due = F.greatest(F.col("total_amount"), zero)
+    settled = (
+        invoices.select("invoice_id", "subscriber_id", "due_date", "total_amount")
+        .join(paid, "invoice_id", "left")
+        .withColumn("_paid", F.coalesce("_paid", zero))
+        .withColumn("own_paid", F.least("_paid", due).cast(SUM_TYPE))
+        .withColumn("_short", due - F.col("own_paid"))
+        .withColumn("_credit", F.col("_paid") - F.col("own_paid") + F.greatest(-F.col("total_amount"), zero))
+    )
+    with store.batch():
+        store.replace("quarantine_payments", checked.where(F.col("reason").isNotNull()))
+        stored = store.replace("settled_invoices", settled.drop("_paid", "total_amount"))
+        credit = stored.groupBy(F.col("subscriber_id").alias("_owner")).agg(F.sum("_credit").alias("_total"))
+        queued = running_sums(stored, "subscriber_id", month_start("due_date"), ["due_date", "invoice_id"], {"_needed": F.col("_short")})
+        left = F.col("_total") - (F.col("_needed") - F.col("_short"))
+        applied = (
+            queued.join(credit, F.col("subscriber_id").eqNullSafe(F.col("_owner")))
+            .withColumn("credit_applied", F.greatest(F.least(left, F.col("_short")), zero).cast(SUM_TYPE))
+            .select("invoice_id", "subscriber_id", "own_paid", "credit_applied", (F.col("_short") - F.col("credit_applied")).cast(SUM_TYPE).alias("open_balance"))
+        )
+        result = store.replace("cash_application", applied)
+        used = result.groupBy(F.col("subscriber_id")).agg(F.sum("credit_applied").alias("_used"))
+        rest = credit.join(used, F.col("subscriber_id").eqNullSafe(F.col("_owner"))).select("subscriber_id", (F.col("_total") - F.col("_used")).cast(SUM_TYPE).alias("unused_credit"))
+        store.replace("unused_credit", rest.where(F.col("unused_credit") > 0))
+    return result
+
+
+def cash_application(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all payments and credit notes to the invoices and report what stays open."""
+    t = scan_tables(spark, source_dir, ["invoices", "payments"])
+    return apply_cash(TableStore(spark, fresh_folder(spark, "cash")), t["invoices"], t["payments"])
+
+
 # ------------------------------------------------------- result SQL
 
 _PAID = "(SELECT invoice_id, count(*) AS n, sum(amount_paid) AS paid FROM (SELECT DISTINCT * FROM payments) GROUP BY 1)"
@@ -283,3 +362,28 @@ SELECT invoice_date AS invoice_month, count(*) AS invoices,
 FROM (SELECT i.invoice_date, i.total_amount, coalesce(p.paid, 0) AS paid FROM invoices i LEFT JOIN {_PAID} p ON p.invoice_id = i.invoice_id)
 GROUP BY 1
 """
+
+ACCOUNT_STATEMENT_SQL = """
+WITH e AS (
+    SELECT subscriber_id, invoice_date AS entry_date, 'invoice' AS entry_type, invoice_id AS entry_id, total_amount AS amount FROM invoices
+    UNION ALL
+    SELECT i.subscriber_id, CAST(p.payment_date AS DATE), 'payment', p.payment_id, -p.amount_paid
+    FROM (SELECT DISTINCT * FROM payments) p JOIN invoices i ON i.invoice_id = p.invoice_id
+)
+SELECT subscriber_id, row_number() OVER w AS entry_no, entry_date, entry_type, entry_id, amount, sum(amount) OVER w AS balance
+FROM e WINDOW w AS (PARTITION BY subscriber_id ORDER BY entry_date NULLS FIRST, entry_type, entry_id ROWS UNBOUNDED PRECEDING)
+"""
+
+CASH_APPLICATION_SQL = """
+WITH p AS (SELECT invoice_id, sum(amount_paid) AS paid FROM (SELECT DISTINCT * FROM payments) d WHERE amount_paid > 0 GROUP BY 1),
+     s AS (SELECT i.invoice_id, i.subscriber_id, i.due_date, greatest(total_amount, 0) AS due,
+                  coalesce(paid, 0) AS paid, greatest(-total_amount, 0) AS note
+           FROM invoices i LEFT JOIN p ON p.invoice_id = i.invoice_id),
+     q AS (SELECT *, least(paid, due) AS own_paid, due - least(paid, due) AS short,
+                  sum(paid - least(paid, due) + note) OVER (PARTITION BY subscriber_id) AS credit FROM s),
+     r AS (SELECT *, coalesce(sum(short) OVER (PARTITION BY subscriber_id ORDER BY due_date NULLS FIRST, invoice_id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM q)
+SELECT invoice_id, subscriber_id, own_paid, greatest(least(credit - before, short), 0) AS credit_applied,
+       short - greatest(least(credit - before, short), 0) AS open_balance
+FROM r
+"""

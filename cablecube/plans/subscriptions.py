@@ -72,6 +72,42 @@ def recurring_revenue_by_package(spark: SparkSession, source_dir: str, as_of=DEF
     return recurring_revenue_of(t["subscriptions"], t["channel_groups"], as_of, n)
 
 
+def revenue_movements_of(subscriptions: DataFrame, groups: DataFrame, as_of=DEFAULT_AS_OF, n: int = 60) -> DataFrame:
+    w0, w1 = _window_indices(as_of, n)
+    packages = distinct_by_key(groups, "group_id").select("group_id", "monthly_price")
+    terms = _valid_terms(subscriptions).where(F.col("start_date").isNotNull()).join(packages, "group_id")
+    starts = terms.select("subscriber_id", month_index("start_date").alias("_m"), F.col("monthly_price").alias("_d"))
+    stops = terms.where(F.col("end_date").isNotNull()).select("subscriber_id", (month_index("end_date") + 1).alias("_m"), (-F.col("monthly_price")).alias("_d"))
+    # At most one row per subscriber and month with a change, however many terms there are.
+    changes = starts.unionByName(stops).where(F.col("_m") <= w1).groupBy("subscriber_id", "_m").agg(F.sum("_d").cast("decimal(30,2)").alias("_d")).where("_d != 0")
+    so_far = Window.partitionBy("subscriber_id").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    now = changes.withColumn("_now", F.sum("_d").over(so_far))
+    # The first change of a subscriber starts its first revenue.
+    first = F.row_number().over(Window.partitionBy("subscriber_id").orderBy("_m")) == 1
+    kind = (
+        F.when(F.col("_now") == 0, "lost")
+        .when(F.col("_now") == F.col("_d"), F.when(first, "new").otherwise("returned"))
+        .when(F.col("_d") > 0, "expansion")
+        .otherwise("contraction")
+    )
+    kinds = ["new", "returned", "expansion", "contraction", "lost"]
+    by_month = now.withColumn("_kind", kind).groupBy("_m").pivot("_kind", kinds).agg(F.sum("_d"))
+    months = subscriptions.sparkSession.range(w0, w1 + 1).select(F.col("id").cast("int").alias("_m"))
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(30,2)")
+    filled = by_month.join(months, "_m", "full_outer").select("_m", *[amount(k).alias(k) for k in kinds])
+    # One row per month of history: the running total over all of them is small.
+    closing = F.sum(sum((F.col(k) for k in kinds[1:]), F.col(kinds[0]))).over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0))
+    summed = filled.withColumn("closing", closing.cast("decimal(30,2)")).where(F.col("_m") >= w0)
+    opening = (F.col("closing") - sum((F.col(k) for k in kinds[1:]), F.col(kinds[0]))).cast("decimal(30,2)")
+    return summed.select(month_from_index(F.col("_m")).alias("month"), opening.alias("opening"), *kinds, "closing")
+
+
+def recurring_revenue_movements(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = 60) -> DataFrame:
+    """Each month's change in recurring revenue by new, returning, growing, shrinking and lost subscribers."""
+    t = scan_tables(spark, source_dir, ["subscriptions", "channel_groups"])
+    return revenue_movements_of(t["subscriptions"], t["channel_groups"], as_of, n)
+
+
 def churn_of(subscriptions: DataFrame, as_of=DEFAULT_AS_OF, n: int = 60) -> DataFrame:
     w0, w1 = _window_indices(as_of, n)
     terms = _valid_terms(subscriptions).withColumn("_all", F.lit(1))
@@ -237,3 +273,24 @@ SELECT a.subscriber_id, a.subscription_id AS subscription_id_a, b.subscription_i
 FROM v a JOIN v b ON a.subscriber_id = b.subscriber_id AND a.subscription_id < b.subscription_id
 WHERE (a.end_date IS NULL OR b.start_date <= a.end_date) AND (b.end_date IS NULL OR a.start_date <= b.end_date)
 """
+
+RECURRING_REVENUE_MOVEMENTS_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(DATE '1990-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+     r AS (SELECT s.subscriber_id, m.month, sum(g.monthly_price) AS revenue
+           FROM subscriptions s JOIN channel_groups g ON g.group_id = s.group_id
+           JOIN m ON s.start_date <= last_day(m.month) AND (s.end_date IS NULL OR s.end_date >= m.month)
+           WHERE s.end_date IS NULL OR s.end_date >= s.start_date
+           GROUP BY 1, 2 HAVING sum(g.monthly_price) != 0),
+     f AS (SELECT subscriber_id, min(month) AS first_month FROM r GROUP BY 1),
+     c AS (SELECT coalesce(a.month, CAST(b.month + INTERVAL 1 MONTH AS DATE)) AS month, coalesce(a.revenue, 0) AS now,
+                  coalesce(b.revenue, 0) AS before, a.month = f.first_month AS is_first
+           FROM r a FULL JOIN r b ON a.subscriber_id IS NOT DISTINCT FROM b.subscriber_id AND a.month = b.month + INTERVAL 1 MONTH
+           LEFT JOIN f ON f.subscriber_id IS NOT DISTINCT FROM a.subscriber_id)
+SELECT m.month, coalesce(sum(before), 0) AS opening,
+       coalesce(sum(now) FILTER (before = 0 AND is_first), 0) AS new,
+       coalesce(sum(now) FILTER (before = 0 AND NOT is_first), 0) AS returned,
+       coalesce(sum(now - before) FILTER (before != 0 AND now > before), 0) AS expansion,
+       coalesce(sum(now - before) FILTER (now != 0 AND now < before), 0) AS contraction,
+       coalesce(sum(-before) FILTER (now = 0), 0) AS lost, coalesce(sum(now), 0) AS closing
+FROM m LEFT JOIN c ON c.month = m.month WHERE m.month >= DATE '2021-01-01' GROUP BY 1
+"""

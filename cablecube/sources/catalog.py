@@ -7,6 +7,8 @@ files. Files written before a column was added read it as NULL.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,3 +44,12 @@ def read_evolved(spark: SparkSession, table: str, folder: str, base: StructType,
     if missing.fields:
         add_columns(spark, table, missing)
     return spark.table(table)
+
+
+def create_view(spark: SparkSession, name: str, folders: list[str], schema: StructType) -> None:
+    """Name a table that is stored in several Parquet folders, without copying it."""
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    # One scan over all folders, as a pattern below the folder they share.
+    root = os.path.commonpath([os.path.dirname(f) for f in folders])
+    pattern = root + "/{" + ",".join(os.path.relpath(f, root) for f in folders) + "}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{pattern}`")
