@@ -24,6 +24,8 @@ def table_path(source_dir: str, table: str) -> str:
 
 
 def declared_schema(table: str):
+    """Columns of a table; archives of billing have those of the tables they come from."""
+    table = table.removeprefix("archive_")
     for schemas in (OPERATIONAL_SCHEMAS, EXISTING_WAREHOUSE_SCHEMAS, WAREHOUSE_SCHEMAS):
         if table in schemas:
             return schemas[table]
