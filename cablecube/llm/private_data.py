@@ -27,9 +27,11 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: Looser generators, by the kind they propose.
+_LOCAL, _LABEL = r"[\p{L}\p{N}._%+-]{1,64}+", r"[\p{L}\p{N}-]{1,63}+"
+_DOT = r"\x20?(?:\[dot\]|\(dot\))\x20?"
+#: Looser generators, by the kind they propose. Bounded counts keep long runs linear.
 GENERATORS = {
-    "email": r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D@]{1,64}+\x20?(?:@|\[at\]|\(at\))\x20?[^\x20\x09-\x0D@]{3,255}+",
+    "email": rf"(?i)(?<![\p{{L}}\p{{N}}._%+-]){_LOCAL}(?:{_DOT}{_LOCAL}){{0,4}}+\x20?(?:@|\[at\]|\(at\))\x20?{_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{0,8}}+",
     "phone": r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}+[0-9]){8,14}+(?![0-9])",
 }
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"

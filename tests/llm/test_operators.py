@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from cablecube.llm import decontaminate, exact_dedup, language, mixing, near_dedup, private_data, repeated_passages, sharding, token_files, url_rules
 from cablecube.llm.components import connected_components
@@ -113,6 +114,13 @@ def test_personal_data_positions(spark):
         assert found[i].base_sha256 == hashlib.sha256(spans.encode()).hexdigest(), (i, found[i].spans)
 
 
+def test_spelt_out_addresses_are_proposed(spark):
+    # Made-up addresses.
+    texts = ["jane.roe [at] host.org", "jane.roe[at]host.org", "jane.roe (at) host.org", "jane.roe(at)host.org"]
+    found = spark.createDataFrame([(f"see {t}, or not",) for t in texts], "text string").withColumn("found", F.regexp_extract("text", private_data.GENERATORS["email"], 0))
+    assert [r.found for r in found.collect()] == texts
+
+
 def test_languages(spark, data_dir):
     result = language.document_languages(spark, os.path.join(data_dir, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "lang")
