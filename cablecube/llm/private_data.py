@@ -2,10 +2,12 @@
 
 E-mail and IP addresses, card and phone numbers with a strict form are always
 spans. Two generators of higher recall propose looser candidates, which may
-overlap: numbers grouped like a phone number and addresses with a spelt-out at
-sign. Gradient-boosted trees score them by format and context; what the strict
-patterns confirm serves as the label. A candidate becomes a span above a score
-at which held-out candidates are right often enough.
+overlap: numbers grouped like a phone number and addresses with a spelt-out or
+spaced at sign. Gradient-boosted trees score them by format and context. They
+learn from strict matches rewritten into loose forms, from generated addresses
+and numbers, and from words and numbers that are no contact data; neither "+" nor
+the at sign is among the features. A candidate becomes a span above a score at
+which held-out examples are right often enough.
 """
 
 from __future__ import annotations
@@ -34,11 +36,23 @@ GENERATORS = {
     "email": rf"(?i)(?<![\p{{L}}\p{{N}}._%+-]){_LOCAL}(?:{_DOT}{_LOCAL}){{0,4}}+\x20?(?:@|\[at\]|\(at\))\x20?{_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{0,8}}+",
     "phone": r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}+[0-9]){8,14}+(?![0-9])",
 }
+#: Spellings of the at sign in loose addresses.
+AT_SIGNS = [" @ ", "[at]", " [at] ", "(at)", " (at) "]
+#: Forms of contact data and of other text that the generators propose too.
+#: "#" stands for a digit, "*" for a letter and "@" for any at sign.
+CONTACT_FORMS = {
+    "email": [f"{name}@{host}" for name in ("****", "***.*****", "*****##", "*_*******", "**") for host in ("*****.***", "***.**", "***-*****.**", "****.******.***", "*****[dot]***", "**** (dot) **")],
+    "phone": ["(###) ###-####", "###-###-####", "### ### ####", "###.###.####", "1-###-###-####", "1 (###) ###-####", "0# ## ## ## ##", "0## #######", "0### ######", "0#### ######", "(0##) ########", "00## ### #######", "00## ## ########"],
+}
+OTHER_FORMS = {
+    "email": [f"{word}@{other}" for word in ("**", "****", "*******", "##") for other in ("**", "***", "*****", "********", "##", "#.##", "##.#")],
+    "phone": ["20##-0#-1# 20##", "20##-0#-1# 20##-0#-2#", "1#.0#.20## 1#", "1#.0#.20## - 2#.0#.20##", "19## 19## 20##", "19## 20## 20## 20##", "20##-20## 20##", "978-#-##-######-#", "978##########", "#########", "##########", "############", "##.## ##.## ##.##", "#.## #.## #.## #.##", "# # # # # # # # # #", "## ## ## ## ##", "#.###.###.###", "### ### ###", "####-####-####", "#### #### ####", "#####-####", "###-##-####", "##.###.##.###", "1##.1##.##.##"],
+}
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IP = rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"
-#: Candidates that the trees are fitted on at most, and the precision asked of added spans.
-TRAINING_ROWS, PRECISION = 20_000, 0.98
-FEATURES = ["length", "digits", "signs", "spaces", "letters", "groups", "dots", "after_word", "before_word", "introduced"]
+#: Strict matches that the trees are fitted on at most, the precision asked of added spans, and examples of every form.
+TRAINING_ROWS, PRECISION, PER_FORM = 20_000, 0.98, 80
+FEATURES = ["length", "digits", "signs", "spaces", "letters", "groups", "dots", "first_group", "last_group", "zero", "domain", "after_word", "before_word", "introduced"]
 
 
 def _matches(kind: str, strict: bool, pattern: str) -> Column:
@@ -80,7 +94,7 @@ def _located(documents: DataFrame) -> DataFrame:
 
 def _with_features(candidates: DataFrame) -> DataFrame:
     count = lambda pattern: F.regexp_count("match", F.lit(pattern)).cast("double")
-    cue = F.when(F.col("kind") == "phone", F.lower("before").rlike(r"tel|phone|call|mobile|fax|\+$")).otherwise(F.lower("before").rlike("mail|contact|write"))
+    cue = F.when(F.col("kind") == "phone", F.lower("before").rlike(r"tel|phone|call|mobile|fax")).otherwise(F.lower("before").rlike("mail|contact|write"))
     return candidates.withColumns(
         {
             "length": F.length("match").cast("double"),
@@ -90,6 +104,10 @@ def _with_features(candidates: DataFrame) -> DataFrame:
             "letters": count("[A-Za-z]"),
             "groups": count("[0-9]+"),
             "dots": count(r"\."),
+            "first_group": F.length(F.regexp_extract("match", "[0-9]+", 0)).cast("double"),
+            "last_group": F.length(F.regexp_extract("match", "[0-9]+$", 0)).cast("double"),
+            "zero": F.col("match").rlike(r"^\(?0").cast("double"),
+            "domain": F.col("match").rlike(rf"(?i)(?:\.|{_DOT})\p{{L}}{{2,}}$").cast("double"),
             "after_word": F.coalesce(F.col("after").rlike(r"^\w"), F.lit(False)).cast("double"),
             "before_word": F.col("before").rlike(r"\w$").cast("double"),
             "introduced": cue.cast("double"),
@@ -97,23 +115,61 @@ def _with_features(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _accepted(candidates: DataFrame, training_rows: int, precision: float) -> DataFrame | None:
-    """Candidates that the trees accept; None where there is nothing to learn from."""
-    features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_with_features(candidates).withColumn("draw", F.xxhash64("match", "start")))
-    sample = settled(features.orderBy("draw", "row_no").limit(training_rows).select("kind", "features", "label", (F.pmod("draw", F.lit(4)) == 0).alias("held_out")))
-    if sample.where("not held_out").select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(sample.where("not held_out"))
+def _pick(values: list[str], *seed: str) -> Column:
+    """One of the values, drawn by a hash of the seed columns."""
+    return F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64(*seed), F.lit(len(values))) + 1).cast("int"))
+
+
+def _rewritten(strict: DataFrame) -> DataFrame:
+    """Examples from strict matches: contact data in loose forms, other numbers, and words around an at sign."""
+    sign, national = _pick(AT_SIGNS, "match", "start"), F.pmod(F.xxhash64("start", "match"), F.lit(2)) == 0
+    number = F.when(national, F.regexp_replace("match", r"^\+[0-9]{1,3}[\x20.-]+", "")).otherwise(F.col("match"))
+    loose = F.when(F.col("kind") == "email", F.replace("match", F.lit("@"), sign)).when(F.col("kind") == "phone", F.ltrim(number, F.lit("+"))).otherwise(F.col("match"))
+    contact = F.col("kind").isin("email", "phone")
+    two_words = r"(\p{L}+)\P{L}+(\p{L}+)\P{L}*$"
+    words = F.concat(F.regexp_extract("before", two_words, 1), sign, F.regexp_extract("before", two_words, 2))
+    example = lambda kind, match, before, label: F.struct(kind.alias("kind"), match.alias("match"), before.alias("before"), F.col("after"), label.cast("double").alias("label"))
+    both = F.array(
+        example(F.when(F.col("kind") == "email", "email").otherwise("phone"), loose, F.col("before"), contact),
+        example(F.lit("email"), words, F.regexp_replace("before", two_words, ""), F.lit(0)),
+    )
+    return strict.select(F.explode(both).alias("x")).select("x.*", F.lit(False).alias("generated"))
+
+
+def _generated(spark: SparkSession) -> DataFrame:
+    """Examples of all forms, with random digits and letters, some of them introduced by a word."""
+    forms = [F.struct(F.lit(k).alias("kind"), F.lit(f).alias("form"), F.lit(label).alias("label")) for label, by_kind in ((1.0, CONTACT_FORMS), (0.0, OTHER_FORMS)) for k, fs in by_kind.items() for f in fs]
+    rows = spark.range(PER_FORM).select("id", F.explode(F.array(*forms)).alias("x")).select("id", "x.*")
+    drawn = lambda i, n: F.pmod(F.xxhash64("id", "form", i), F.lit(n)).cast("int")
+    filled = F.transform(F.split("form", ""), lambda c, i: F.when(c == "#", drawn(i, 10).cast("string")).when(c == "*", F.char(drawn(i, 26) + 97)).otherwise(c))
+    cues = F.when(F.col("label") == 0, _pick(["", "and ", "no. ", "from "], "form", "id")).when(F.col("kind") == "phone", _pick(["", "and ", "call ", "tel. "], "form", "id"))
+    before = F.coalesce(cues, _pick(["", "and ", "mail ", "write to "], "form", "id"))
+    match = F.replace(F.array_join(filled, ""), F.lit("@"), _pick(AT_SIGNS, "id", "form"))
+    return rows.select("kind", match.alias("match"), before.alias("before"), F.lit(" ").alias("after"), "label", F.lit(True).alias("generated"))
+
+
+def _accepted(candidates: DataFrame, strict: DataFrame, training_rows: int, precision: float) -> DataFrame:
+    """Candidates that the trees accept."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    proposed = F.lit(False)
+    for kind, pattern in GENERATORS.items():
+        proposed |= (F.col("kind") == kind) & F.col("match").rlike(f"^(?:{pattern})$")
+    examples = _rewritten(strict).unionByName(_generated(strict.sparkSession)).where(proposed)
+    # Equal texts are on the same side, so no held-out example was learned.
+    drawn = _with_features(examples).withColumn("draw", F.xxhash64("match")).withColumn("held_out", F.pmod("draw", F.lit(4)) == 0)
+    known = settled(assembler.transform(drawn).select("kind", "features", "label", "generated", "draw", "held_out"))
+    learned = known.where("not held_out")
+    sample = settled(learned.where("not generated").orderBy("draw").limit(training_rows).unionByName(learned.where("generated")))
+    model = GBTClassifier(maxIter=20, maxDepth=5, seed=7).fit(sample)
     score = F.floor(vector_to_array("probability")[1] * 100)
-    # Calibration: the lowest score from which on the held-out candidates are right often enough.
-    above = Window.partitionBy("kind").orderBy(F.desc("score"))
-    curve = model.transform(sample.where("held_out")).groupBy("kind", score.alias("score")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
-    passing = curve.withColumn("precision", F.sum("right").over(above) / F.sum("n").over(above)).where(F.col("precision") >= precision)
-    thresholds = {r["kind"]: r["score"] for r in passing.groupBy("kind").agg(F.min("score").alias("score")).collect()}
-    if not thresholds:
-        return None
+    # Calibration: the lowest score from which on the held-out examples are right often enough, rewritten and generated ones alike.
+    above = Window.partitionBy("kind", "generated").orderBy(F.desc("score"))
+    curve = model.transform(known.where("held_out")).groupBy("kind", "generated", score.alias("score")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
+    exact = curve.withColumn("precision", F.sum("right").over(above) / F.sum("n").over(above))
+    lowest = exact.groupBy("kind", "generated").agg(F.coalesce(F.min(F.when(F.col("precision") >= precision, F.col("score"))), F.lit(101)).alias("score"))
+    thresholds = {r["kind"]: r["score"] for r in lowest.groupBy("kind").agg(F.max("score").alias("score")).collect()}
     needed = F.create_map(*(F.lit(x) for pair in thresholds.items() for x in pair))
-    return model.transform(features).where(score >= needed[F.col("kind")])
+    return model.transform(assembler.transform(_with_features(candidates))).where(score >= needed[F.col("kind")])
 
 
 def find_private_data(documents: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION) -> DataFrame:
@@ -122,28 +178,20 @@ def find_private_data(documents: DataFrame, training_rows: int = TRAINING_ROWS,
     Returns doc_id, the count of strict spans by kind, base_sha256 (of the strict
     spans) and spans (all). Spans are written kind:start:end in code points, end
     exclusive, by start and kind, joined by commas. A null text counts as empty.
-    Rows that repeat a doc_id have a row each. An accepted candidate that
+    Rows that repeat a doc_id have a row each. A candidate that
     overlaps a strict span adds nothing. Other columns are ignored.
     """
     text = documents.select("doc_id", F.monotonically_increasing_id().alias("row_no"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     matches = [_matches(k, True, p) for k, p in PATTERNS.items()] + [_matches(k, False, p) for k, p in GENERATORS.items()]
     rows = settled(text.select("doc_id", "row_no", F.filter(F.array(*matches), lambda m: m["pieces"].isNotNull()).alias("found")))
     located = settled(_located(rows).where(~F.col("strict") | _is_valid()))
-    base = located.where("strict").select("row_no", "kind", "start", "end")
-    candidates = located.where("not strict").drop("strict")
-    other = base.select("row_no", F.col("kind").alias("base_kind"), F.col("start").alias("base_start"), F.col("end").alias("base_end"))
-    overlaps = (F.col("base_start") < F.col("end")) & (F.col("start") < F.col("base_end"))
-    near = candidates.join(other, "row_no", "left").groupBy(candidates.columns)
-    labelled = settled(
-        near.agg(
-            F.coalesce(F.max(overlaps & (F.col("base_kind") == F.col("kind"))), F.lit(False)).cast("double").alias("label"),
-            F.coalesce(F.max(overlaps), F.lit(False)).alias("covered"),
-        )
-    )
-    added = _accepted(labelled, training_rows, precision)
-    spans = base.withColumn("base", F.lit(True))
-    if added is not None:
-        spans = spans.unionByName(added.where("not covered").select("row_no", "kind", "start", "end", F.lit(False).alias("base")))
+    strict = located.where("strict")
+    base = strict.select("row_no", "kind", "start", "end")
+    other = base.select(F.col("row_no").alias("base_row"), F.col("start").alias("base_start"), F.col("end").alias("base_end"))
+    overlaps = (F.col("row_no") == F.col("base_row")) & (F.col("base_start") < F.col("end")) & (F.col("start") < F.col("base_end"))
+    candidates = located.where("not strict").join(other, overlaps, "left_anti")
+    added = _accepted(candidates, strict, training_rows, precision).select("row_no", "kind", "start", "end", F.lit(False).alias("base"))
+    spans = base.withColumn("base", F.lit(True)).unionByName(added)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     listed = spans.groupBy("row_no").agg(
         F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "end", "kind", "base"))).alias("all"),

@@ -121,6 +121,18 @@ def test_spelt_out_addresses_are_proposed(spark):
     assert [r.found for r in found.collect()] == texts
 
 
+@pytest.mark.parametrize("with_strict", [False, True])
+def test_loose_contact_data_is_added(spark, with_strict):
+    # Made-up addresses and numbers; the last texts hold no contact data.
+    found = ["jane.roe [at] host.org", "jane.roe[at]host.org", "jane.roe (at) host.org", "jane.roe(at)host.org", "jane.roe @ host.org", "jroe(at)mail[dot]host[dot]org", "(555) 010-9999", "555-010-9999"]
+    others = ["lunch @ noon", "look (at) this", "2019 2020 2021 2022", "2024-01-05 2024-02-06", "12.50 13.75 14.20"]
+    strict = [f"so a{i}.b@c{i}.de or +1 (555) 010-{1000 + i} and 10.0.{i}.{i + 100} it is" for i in range(200)] if with_strict else []
+    texts = [f"see {x}, or not" for x in found + others] + strict
+    rows = rows_by_id(private_data.find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    expected = [f"{'phone' if x[-1] == '9' else 'email'}:4:{4 + len(x)}" for x in found] + [""] * len(others)
+    assert [rows[i].spans for i in range(len(expected))] == expected
+
+
 def test_languages(spark, data_dir):
     result = language.document_languages(spark, os.path.join(data_dir, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "lang")
