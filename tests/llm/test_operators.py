@@ -181,6 +181,18 @@ def test_shards_are_even_and_hold_groups(documents, texts):
     assert sum(len(s) > 1 for s in groups.values()) <= 4
 
 
+def test_large_groups_of_equal_texts_are_gathered(spark):
+    # A third of all rows, a group that just fits a shard, pairs and single texts.
+    texts = ["third"] * 4000 + ["fits"] * 480 + [f"pair {i // 2}" for i in range(4000)] + [f"single {i}" for i in range(3520)]
+    rows = sharding.document_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    held, slots = {}, {}
+    for r in rows:
+        held.setdefault(texts[r.doc_id], set()).add(r.shard)
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert all(sorted(s) == list(range(500)) for s in slots.values()) and len(slots) == 24
+    assert len(held["third"]) == 8 and len(held["fits"]) == 1
+
+
 @pytest.mark.parametrize("bits", [5, 8, 11, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype(np.uint32)
