@@ -193,6 +193,15 @@ def test_large_groups_of_equal_texts_are_gathered(spark):
     assert len(held["third"]) == 8 and len(held["fits"]) == 1
 
 
+def test_small_groups_are_cut_only_where_shards_meet(spark):
+    # More pairs than the shards' draws could even out, and one large group.
+    texts = [f"pair {i // 2}" for i in range(8000)] + ["large"] * 4000
+    held = {}
+    for r in sharding.document_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        held.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert sum(len(s) > 1 for text, s in held.items() if text != "large") < 24
+
+
 @pytest.mark.parametrize("bits", [5, 8, 11, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype(np.uint32)
