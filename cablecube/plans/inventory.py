@@ -1,4 +1,4 @@
-"""What the warehouse holds: members of cube attributes, column profiles and drift from the source."""
+"""What the warehouse holds: members of cube attributes and their measures, column profiles and drift from the source."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablecube.functions.dates import date_key
+from cablecube.operators.cube import SUM_TYPE, Measure, aggregate, reaggregate
 from cablecube.operators.keys import assign_dense_keys
-from cablecube.operators.lookups import distinct_by_key
+from cablecube.operators.lookups import distinct_by_key, one_row_per_key
 from cablecube.plans.warehouse import (
     WAREHOUSE_TABLES,
     build_warehouse,
@@ -18,6 +19,8 @@ from cablecube.plans.warehouse import (
     load_dim_movie,
     load_dim_payment_method,
     load_dim_subscribers,
+    load_fact_orders,
+    load_fact_payments,
 )
 from cablecube.sources.catalog import create_namespace, create_view
 from cablecube.sources.schemas import WAREHOUSE_SCHEMAS
@@ -48,15 +51,25 @@ def _member(attribute: str, key: Column, label: Column, kind: str) -> Column:
     return F.struct(F.lit(attribute).alias("attribute"), number.cast("bigint").alias("_number"), text.alias("member_key"), label.cast("string").alias("label"))
 
 
-def dimension_members(name: str, rows: DataFrame) -> DataFrame:
-    """Distinct members of every attribute of a warehouse dimension, in one pass over its rows."""
+def attribute_members(name: str) -> list[Column]:
+    """The member that a dimension row has in each attribute of a warehouse dimension."""
     types = {f.name: f.dataType.simpleString() for f in WAREHOUSE_SCHEMAS[name].fields}
     key, by_row = ROW_ATTRIBUTES[name]
     members = [_member(a, F.col(a), F.col(a), types[a]) for a in VALUE_ATTRIBUTES[name]]
     members += [_member(a, F.col(key), F.col(a), types[key]) for a in by_row]
     if name == "dim_date":
         members += [_member(a, F.col("year") * 100 + F.col(a), F.col(a), "int") for a in ("quarter", "month")]
-    listed = rows.select(F.explode(F.array(*members)).alias("_m")).select(F.lit(name).alias("dimension"), "_m.*")
+    return members
+
+
+def attribute_names(name: str) -> list[str]:
+    """Attributes in the order of ``attribute_members``."""
+    return [*VALUE_ATTRIBUTES[name], *ROW_ATTRIBUTES[name][1], *(("quarter", "month") if name == "dim_date" else ())]
+
+
+def dimension_members(name: str, rows: DataFrame) -> DataFrame:
+    """Distinct members of every attribute of a warehouse dimension, in one pass over its rows."""
+    listed = rows.select(F.explode(F.array(*attribute_members(name))).alias("_m")).select(F.lit(name).alias("dimension"), "_m.*")
     return listed.where(F.col("member_key").isNotNull()).distinct()
 
 
@@ -68,19 +81,70 @@ def numbered_members(members: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(first), ["dimension", "attribute"]).select("dimension", "attribute", order, "member_key", "label")
 
 
-def cube_members_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Members of every cube attribute in key order, with their labels."""
-    t = scan_tables(spark, source_dir, ["subscribers", "warehouse_subscribers", "movies", "payments"])
-    store = TableStore(spark, fresh_folder(spark, "members"))
-    dimensions = {
-        "dim_date": load_dim_date(store, spark),
+def cube_dimensions(store: TableStore, t: dict[str, DataFrame], tag: str | None = None) -> dict[str, DataFrame]:
+    """Load the dimensions that the cube relates to its facts."""
+    return {
+        "dim_date": load_dim_date(store, t["movies"].sparkSession),
         "dim_subscribers": load_dim_subscribers(store, t["subscribers"], t["warehouse_subscribers"]),
         "dim_movie": load_dim_movie(store, t["movies"]),
-        "dim_payment_method": load_dim_payment_method(store, t["payments"]),
+        "dim_payment_method": load_dim_payment_method(store, t["payments"], tag),
     }
+
+
+def cube_members_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of every cube attribute in key order, with their labels."""
+    t = scan_tables(spark, source_dir, ["subscribers", "warehouse_subscribers", "movies", "payments"])
+    dimensions = cube_dimensions(TableStore(spark, fresh_folder(spark, "members")), t)
     return numbered_members(functools.reduce(DataFrame.unionByName, [dimension_members(n, rows) for n, rows in dimensions.items()]))
 
 
+# ------------------------------------------------------------ processing
+
+#: Fact column and dimension column that relate each measure group to its dimensions.
+RELATIONS = {
+    "orders": {"dim_date": ("date_key", "date_key"), "dim_subscribers": ("subscriber_id", "subscriber_id"), "dim_movie": ("movie_id", "movie_id")},
+    "payments": {
+        "dim_date": ("date_key", "date_key"),
+        "dim_subscribers": ("subscriber_id", "subscriber_id"),
+        "dim_payment_method": ("payment_method_key", "payment_method_key"),
+    },
+}
+_PROCESSED = (Measure("fact_count", "count", cast="bigint"), Measure("amount", "sum", "_amount", SUM_TYPE), Measure("min_amount", "min", "_amount"), Measure("max_amount", "max", "_amount"))
+
+
+def member_measures(group: str, name: str, fact: DataFrame, amount: str, rows: DataFrame) -> DataFrame:
+    """Count, sum and extremes of ``amount`` for every member of every attribute of one dimension.
+
+    The fact is summed per dimension key before it meets the dimension, once for
+    all attributes. Facts whose key finds no row go to the Unknown member.
+    """
+    fact_key, row_key = RELATIONS[group][name]
+    summed = aggregate(fact.withColumn("_amount", F.col(amount)), [F.col(fact_key).alias("_fact_key")], _PROCESSED)
+    surrogate = ROW_ATTRIBUTES[name][0]
+    single = distinct_by_key(rows, row_key) if row_key == surrogate else one_row_per_key(rows, row_key, surrogate)
+    members = single.select(F.col(row_key).alias("_row_key"), F.array(*attribute_members(name)).alias("_members"))
+    unknown = F.array(*[F.struct(F.lit(a).alias("attribute"), F.lit(None).cast("string").alias("member_key"), F.lit(True).alias("is_unknown")) for a in attribute_names(name)])
+    known = F.transform("_members", lambda m: F.struct(m.attribute.alias("attribute"), m.member_key.alias("member_key"), F.lit(False).alias("is_unknown")))
+    placed = summed.join(members, F.col("_fact_key") == F.col("_row_key"), "left").withColumn("_m", F.explode(F.coalesce(known, unknown)))
+    grain = [F.lit(group).alias("measure_group"), F.lit(name).alias("dimension"), F.col("_m.attribute").alias("attribute"), F.col("_m.member_key").alias("member_key"), F.col("_m.is_unknown").alias("is_unknown")]
+    return reaggregate(placed, grain, _PROCESSED)
+
+
+def process_cube(orders: DataFrame, payments: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The measures of both facts for every member of every attribute."""
+    facts = {"orders": (orders, "amount"), "payments": (payments, "amount_paid")}
+    parts = [member_measures(group, name, *facts[group], dimensions[name]) for group, related in RELATIONS.items() for name in related]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def cube_process(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the cube's facts and dimensions and process all members, surrogate keys included."""
+    t = scan_tables(spark, source_dir, ["subscribers", "warehouse_subscribers", "movies", "rentals", "payments", "invoices"])
+    store = TableStore(spark, fresh_folder(spark, "cube"))
+    dimensions = cube_dimensions(store, t, "process")  # the payment fact uses the methods loaded under the same tag
+    return process_cube(load_fact_orders(store, t["rentals"]), load_fact_payments(store, t["payments"], t["invoices"], tag="process"), dimensions)
+
+
 # ------------------------------------------------------------- profiles
 
 

@@ -21,6 +21,7 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -248,7 +249,7 @@ class TableStore:
         # Rebalancing writes few files per part and splits a part that is large.
         df.withColumn("part", part).hint("rebalance", F.col("part")).write.mode("errorifexists").partitionBy("part").parquet(folder)
         written = self.spark.read.schema(StructType([*df.schema.fields, StructField("part", StringType())])).parquet(folder)
-        found = {row.part for row in written.select("part").distinct().collect()}
+        found = {unquote(os.path.basename(os.path.dirname(f)))[5:] for f in written.inputFiles()}  # from the listing, without a job
         entries = [(name, version, "part" if p in replaced else "append", f"{folder}/part={p}", tag) for p in sorted(found)]
         entries += [(name, version, "drop", f"{folder}/part={p}", tag) for p in sorted(set(replaced) - found)]
         self._record(entries or [(name, version, "append", folder, tag)])

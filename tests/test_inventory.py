@@ -6,11 +6,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cablecube.plans import inventory, receivables, subscriptions, warehouse
 from cablecube.plans.quality import insert_unseen
 from cablecube.sources.schemas import OPERATIONAL_SCHEMAS
 from cablecube.sources.store import TableStore, fresh_folder
+from cablecube.sources.tables import scan_tables
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -77,3 +79,28 @@ def test_taken_names_are_refused(spark):
     assert report() == {1: 5, 2: 2, 3: 2, 4: 4, 7: 7}
     assert store.read("channel_groups").count() == 5
     assert {r.failed_column for r in store.read("refused_channel_groups").collect()} == {"group_name"}
+
+
+def test_processed_cube_equals_plain_sums(spark, sf0001, tmp_path):
+    names = ["subscribers", "warehouse_subscribers", "movies", "rentals", "payments", "invoices"]
+    t, store = scan_tables(spark, sf0001, names), TableStore(spark, str(tmp_path / "cube"))
+    dimensions = inventory.cube_dimensions(store, t)
+    orders, payments = warehouse.load_fact_orders(store, t["rentals"]), warehouse.load_fact_payments(store, t["payments"], t["invoices"])
+    # Without some of its rows, each dimension has an Unknown member.
+    dimensions = {n: d.where(f"{inventory.ROW_ATTRIBUTES[n][0]} % 7 != 3") for n, d in dimensions.items()}
+    facts = {"orders": (orders.toPandas(), "amount"), "payments": (payments.toPandas(), "amount_paid")}
+    wanted = {}
+    for group, related in inventory.RELATIONS.items():
+        fact, amount = facts[group]
+        for name, (fact_key, row_key) in related.items():
+            rows = {}
+            members = dimensions[name].select(row_key, F.array(*inventory.attribute_members(name)).alias("m")).orderBy(inventory.ROW_ATTRIBUTES[name][0]).collect()
+            for r in members:
+                rows.setdefault(r[0], [(m.attribute, m.member_key, False) for m in r.m])
+            unknown = [(a, None, True) for a in inventory.attribute_names(name)]
+            for key, value in zip(fact[fact_key], fact[amount]):
+                for member in rows.get(key, unknown):
+                    wanted.setdefault((group, name, *member), []).append(value)
+    found = inventory.process_cube(orders, payments, dimensions).collect()
+    assert {tuple(r[:5]): tuple(r[5:]) for r in found} == {k: (len(v), sum(v), min(v), max(v)) for k, v in wanted.items()}
+    assert len(found) == len(wanted) and {r.attribute for r in found if r.is_unknown} >= {"movie_key", "subscriber_key", "registration_date_key"}
