@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,7 @@ END_ID = 1
 BLOCK_IDS = 1 << 16
 #: Words whose ids an encoder remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+_MARKS = string.punctuation.encode()
 _BLOCKS = "part int, block int, first long, bits int, doc_ids array<long>, offsets array<long>, packed binary"
 
 
@@ -50,103 +53,40 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return planes.astype(np.uint32) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of the words met.
+class WordIds(dict):
+    """Ids of words as bytes of 32-bit integers, encoded when a word is first asked for.
 
-    For tokenizers that drop white space and never merge across it, which gives
-    the ids of encoding the whole text. Case is folded first if the tokenizer
-    does so itself, except in texts that may name special tokens.
+    For tokenizers that drop white space and never merge across it, so that the ids
+    of a text are those of its words. Case is folded first if the tokenizer does so
+    itself, except in texts that may name special tokens.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
-        size = self.tokenizer.get_vocab_size()
-        self.ends = np.zeros(size, bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.ends[i] = token.endswith("</w>")
-        self.folds = self._ids("A") == self._ids("a")
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index: dict[bytes, int] = {}
-        self.flat = np.zeros(1 << 20, np.uint32)
-        self.starts = np.zeros(REMEMBERED_WORDS * 2, np.int64)  # of word i; the next one's start is its end
-        self.words = 0
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _add(self, word: bytes, ids) -> None:
-        start = self.starts[self.words]
-        end = start + len(ids)
-        if end > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros(max(len(self.flat), len(ids)), np.uint32)])
-        self.flat[start:end] = ids
-        self.index[word] = self.words
-        self.words += 1
-        if self.words + 1 >= len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.starts[self.words] = end
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; those of letters only are encoded together and cut at their end tokens."""
-        plain, others = [], []
-        for word in words:
-            text = word.decode()
-            (plain if text.isalpha() else others).append((word, text))
-        for i in range(0, len(plain), 1000):
-            part = plain[i : i + 1000]
-            ids = np.array(self._ids(" ".join(text for _, text in part)), np.uint32)
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) != len(part):  # a letter that the tokenizer takes apart
-                others += part
-                continue
-            for (word, _), own in zip(part, np.split(ids, cuts[:-1])):
-                self._add(word, own)
-        tails = {tail: self._ids(tail) for tail in ",."}
-        for word, text in others:
-            # The commonest others: a known word with a comma or full stop after it.
-            known = self.index.get(word[:-1]) if text[-1] in tails and text[:-1].isalpha() else None
-            if known is None:
-                self._add(word, self._ids(text))
-            else:
-                self._add(word, [*self.flat[self.starts[known] : self.starts[known + 1]], *tails[text[-1]]])
-
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one run, each followed by ``end_id``, and the offsets of the texts."""
-        if self.words > REMEMBERED_WORDS:
-            self._forget()
-        raw = [text.encode() for text in texts]
-        split = [(x.lower() if self.folds and b"<|" not in x else x).split() for x in raw]
-        if new := set().union(*split).difference(self.index):
-            self._learn(new)
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter((self.index[w] for words in split for w in words), np.int64, counts.sum())
-        starts, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        run = self.flat[np.repeat(starts - before[:-1], sizes) + np.arange(before[-1])]
-        ends = before[np.cumsum(counts)]
-        return np.insert(run, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """This worker's encoder. The tokenizers module outlives a task, so the words learned serve later tasks too."""
-    held = vars(tokenizers).setdefault("_word_encoders", {})
-    key = zlib.crc32(tokenizer_json.encode())
-    if key not in held:
-        held.clear()
-        held[key] = WordEncoder(tokenizer_json)
-    return held[key]
-
-
-def _chunks(texts: list[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of the list that hold about ``most`` characters each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= most or i == len(texts) - 1:
-            yield start, i + 1
-            start, size = i + 1, 0
+        self.folds = self._encoded("A") == self._encoded("a")
+        self.parts_marks = self._encoded("a1,.") == self._encoded("a1") + self._encoded(",.")
+
+    def _encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS)
+        # Marks after a letter or digit are encoded apart from it. The dotted capital I
+        # is in lower case a letter and a combining dot, which joins the marks instead.
+        end = stem.decode()[-1:].lower()[-1:]
+        if self.parts_marks and len(stem) < len(word) and end.isalnum() and b"<|" not in word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = self._encoded(word.decode())
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        raw = text.encode()
+        return b"".join(map(self.__getitem__, (raw.lower() if self.folds and b"<|" not in raw else raw).split()))
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> None:
@@ -158,12 +98,15 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
-        model = spark.sparkContext.broadcast(f.read())  # one vocabulary file
-    vocabulary = max(tokenizers.Tokenizer.from_str(model.value).get_vocab_size(), end_id + 1)
-    bits = (vocabulary - 1).bit_length()
+        # One vocabulary file. A worker keeps the words it has met beside it, for its later tasks.
+        model = spark.sparkContext.broadcast({"tokenizer": f.read()})
+    vocabulary = max(tokenizers.Tokenizer.from_str(model.value["tokenizer"]).get_vocab_size(), end_id + 1)
+    bits, end = (vocabulary - 1).bit_length(), array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(model.value), TaskContext.get().partitionId()
+        if "words" not in model.value:
+            model.value["words"] = WordIds(model.value["tokenizer"])
+        encode, part = model.value["words"].encode, TaskContext.get().partitionId()
         block, first = 0, 0
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
@@ -175,17 +118,15 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=re.findall(r"(\w+) [\w<>]+", _BLOCKS))
 
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in _chunks(texts):
-                run_ids, cuts = encoder.encode(texts[a:b], end_id)
-                for i in range(b - a):
-                    doc_ids.append(ids[a + i])
-                    held.append(run_ids[cuts[i] : cuts[i + 1]])
-                    offsets.append(offsets[-1] + int(cuts[i + 1] - cuts[i]))
-                    if offsets[-1] >= block_ids:
-                        yield close()
-                        block, first = block + 1, first + offsets[-1]
-                        doc_ids, held, offsets = [], [], [0]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.frombuffer(encode(text.as_py()) + end, np.uint32)
+                doc_ids.append(doc_id)
+                held.append(ids)
+                offsets.append(offsets[-1] + len(ids))
+                if offsets[-1] >= block_ids:
+                    yield close()
+                    block, first = block + 1, first + offsets[-1]
+                    doc_ids, held, offsets = [], [], [0]
         if doc_ids:
             yield close()
 

@@ -210,6 +210,18 @@ def test_packing_round_trip(bits):
     assert (token_files.unpack(packed, bits, 0, 1000) == ids).all() and (token_files.unpack(packed, bits, 333, 700) == ids[333:700]).all()
 
 
+def test_words_met_before_change_no_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        model = f.read()
+    words, whole = token_files.WordIds(model), tokenizers.Tokenizer.from_str(model)
+    draw = random.Random(6)
+    stems = ["PARTİSİ", "don't", "a1", "x²", "é", "e\u0301", "ß", "ſ", "K", "…", "日本", "<|x", "it's", "ʼn", "½"]
+    texts = ["PARTİSİ kurdu", "PARTİSİ, dedi", "PARTİSİ kurdu PARTİSİ, dedi"]
+    texts += [" ".join(draw.choice(["", "(", "'"]) + draw.choice(stems) + "".join(draw.choices(",.'%!|>", k=draw.randint(0, 3))) for _ in range(5)) for _ in range(800)]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_hold_every_text(spark, documents, texts, tmp_path):
     odd = ["Don't STOP, it's 3.14... é\u00a0ß ﬁ", "<|endoftext|> <|ENDOFTEXT|>", "İstanbul A\u030a 你好 ,. ,", "\x1cx\x85y"]
     docs = documents.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(odd, 2000)), "doc_id long, text string"))
