@@ -231,8 +231,11 @@ def find_phrases(documents: DataFrame, top: int = 2000, least_count: int = 10, a
         if short.isEmpty():
             break
         reach *= 8
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang")
+    # Many phrases can share the highest score: the best of each part first, then the best of those.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    ranked = lambda df, by: df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= top)
+    parted = phrases.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(partitions)))
+    best = ranked(ranked(parted, ["lang", "part"]), ["lang"]).join(totals, "lang")
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
