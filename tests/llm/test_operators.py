@@ -153,6 +153,22 @@ def test_leaks(spark, documents):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found if r.leaks} == {1000: [0], 1002: [1]}
 
 
+@pytest.mark.parametrize("most_words", [decontaminate.MOST_WORDS, 3000])
+def test_items_of_any_length_and_number(spark, most_words):
+    # Invented items; documents quote them whole, and one leaves out a tenth of the words.
+    draw = random.Random(12)
+    words = ["".join(draw.choices("abcdefghij", k=draw.randint(2, 6))) for _ in range(3000)]
+    say = lambda n: " ".join(draw.choices(words, k=n)) + "."
+    items = {i: say(n) for i, n in enumerate([5, 30, 48, 90, 97, 150, 400, 800, 1500, 3000])}
+    texts = {i: f"{say(draw.randint(0, 700))} {item} {say(100)}" for i, item in items.items()}
+    texts[50] = " ".join(w for k, w in enumerate(items[9].split()) if k % 10)
+    texts |= {i: say(2000) for i in range(100, 130)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontaminate.mark_leaks(documents, decontaminate.index_benchmark(benchmark, documents, most_words)).collect()
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found if r.leaks} == {**{i: [i] for i in items}, 50: [9]}
+
+
 def test_repeated_passages_equal_brute_force(documents, texts):
     found, seen = rows_by_id(repeated_passages.remove_repeated_passages(documents)), set()
     for i, text in enumerate(texts):
