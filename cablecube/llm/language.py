@@ -23,6 +23,8 @@ EXCERPTS, EXCERPT_CHARS = 1024, 300
 #: Share of the runner-up's size by which the chosen language must be smaller to be accepted.
 MIN_MARGIN = 0.002
 LEVEL = 3
+#: Bytes compressed at once. A dictionary helps at the start of what is compressed, so long texts are cut.
+PIECE = 1 << 14
 #: ASCII digits and signs tell nothing about the language.
 _SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalpha())
 
@@ -53,16 +55,20 @@ def _letters(text: str) -> bytes:
 def _classify(samples: dict[str, str]):
     """A function from a text to (language, margin)."""
     compressors = []
-    for lang, sample in samples.items():
-        dictionary = zstandard.ZstdCompressionDict(_letters(sample), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=LEVEL)
-        compressors.append((lang, zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False)))
+    letters = {lang: _letters(sample) for lang, sample in samples.items()}
+    # Left to itself, the library would work harder for a language with a larger sample.
+    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=PIECE, dict_size=max(map(len, letters.values()), default=0), write_content_size=False)
+    for lang, sample in letters.items():
+        dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressors.append((lang, zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)))
 
     def classify(text: str | None) -> tuple[str, float]:
         if not compressors or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data = _letters(text)
-        sizes = sorted(((len(c.compress(data)), lang) for lang, c in compressors), key=lambda x: x[0])
+        pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)]
+        sizes = sorted(((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in compressors), key=lambda x: x[0])
         return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
     return classify

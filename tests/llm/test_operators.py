@@ -143,6 +143,34 @@ def test_languages(spark, data_dir):
     assert [found[i].lang_pred for i in range(3)] == ["und", "und", "en"]
 
 
+def test_long_texts_keep_their_language(spark, data_dir):
+    documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    samples = language.language_samples(documents)
+    classify = language._classify(samples)
+    for lang in samples:
+        text = " ".join(r.text for r in documents.where((F.col("lang") == lang) & (F.col("n_chars") > 1000)).select("text").collect())
+        text *= -(-3_000_000 // len(text))
+        for n in (100_000, 1_000_000, 3_000_000):
+            found, margin = classify(text[:n])
+            assert found == lang and margin > 10 * language.MIN_MARGIN
+
+
+def test_linked_documents_share_shards(spark):
+    # Families of invented documents share a line each; every tenth document also has one line common to all.
+    line = lambda *key: " ".join(f"w{zlib.crc32(repr((*key, i)).encode()) % 997}" for i in range(12))
+    texts = ["\n".join([line("own", i), line("family", i % 600), *([line("all")] if i % 10 == 0 else [])]) for i in range(4800)]
+    rows = sharding.document_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    held: dict = {}
+    sizes: dict = {}
+    for r in rows:
+        held.setdefault(r.doc_id % 600, []).append(r.shard)
+        sizes[r.shard] = sizes.get(r.shard, 0) + 1
+    assert set(sizes.values()) == {200}
+    # Dealt at random, a family of 8 would have about 7 of them outside its commonest shard.
+    outside = sum(len(s) - max(map(s.count, s)) for s in held.values())
+    assert outside < 600
+
+
 def test_leaks(spark, documents):
     # Invented benchmark items; one is quoted with a word changed, one only in part.
     items = ["Which river runs past the old mill near Torvald? The Senna runs past the mill.", "How many lamps light the long pier at dusk? Forty lamps light the pier."]
