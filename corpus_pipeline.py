@@ -15,10 +15,20 @@ from cablecube.llm.common import read_table
 from cablecube.sources.store import fresh_folder
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, so that no column of the documents meets one that a step adds."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; learned from the labelled documents."""
-    found = language.identify_languages(docs, language.language_samples(docs))
-    return found.where("accepted").select(docs.columns)
+    """Keep documents whose language can be told; learned from the labelled documents.
+
+    Without any label there is nothing to learn from, and all documents stay.
+    """
+    samples = language.language_samples(docs)
+    if not samples:
+        return docs
+    return language.identify_languages(_packed(docs), samples).where("accepted").select("document.*")
 
 
 def near_duplicates_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +40,7 @@ def near_duplicates_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def benchmark_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     index = decontaminate.index_benchmark(read_table(spark, sf_dir, "benchmark"), docs)
-    return decontaminate.mark_leaks(docs, index).where(F.size("leaks") == 0).select(docs.columns)
+    return decontaminate.mark_leaks(_packed(docs), index).where(F.size("leaks") == 0).select("document.*")
 
 
 def sources_mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +49,8 @@ def sources_mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents to shards of even size, equal texts together."""
-    return sharding.document_shards(docs)
+    """Deal the documents to shards of even size, linked ones together; adds shard and slot."""
+    return sharding.sharded_documents(docs)
 
 
 STAGES = [
@@ -53,7 +63,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the documents of a source folder and return what the last one gives."""
+    """Run all stages on the documents of a source folder.
+
+    Returns the documents left, with all their columns, the shard and the slot in it.
+    """
     docs = read_table(spark, sf_dir, "documents")
     folder = fresh_folder(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
