@@ -56,13 +56,14 @@ def _slots(sources: DataFrame, shards: int) -> DataFrame:
     blocks, slot = F.col("blocks"), F.col("slot")
     steps = F.filter(F.array(*(F.lit(p).cast("long") for p in PRIMES)), lambda p: blocks % p != 0)
     key = F.xxhash64("source_no", "pass")
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # slot * step overflows for large sources, so it is reduced in two halves.
     high = F.pmod(F.expr(f"(in_pass div {1 << 20})") * F.col("step"), blocks) * F.lit(1 << 20)
     return (
         sources.withColumn("slots", F.round(F.col("target") / F.col("source_size") * blocks).cast("long"))
         .where("slots > 0")
         .withColumn("span", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(slots - 1) div {_SPAN}"))))
-        .repartition("source_no", "span")
+        .repartition(tasks, "source_no", "span")  # a fixed number: the few rows here make many slots each
         .withColumn("slot", F.explode(F.sequence(F.col("span") * _SPAN, F.least(F.col("span") * _SPAN + _SPAN, F.col("slots")) - 1)))
         .withColumn("pass", F.expr("slot div blocks"))
         .withColumn("in_pass", slot % blocks)
@@ -106,8 +107,8 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with their own columns.
 
     A document comes once for each pass that takes any of it, with the text of
-    the words taken, in order and with the white space after them; a pass that
-    takes all of it leaves the text unchanged. ``n_chars``, where there is one,
+    the words taken, in order and with the white space after them, and a line break
+    where words are left out; a pass that takes all of it leaves the text unchanged. ``n_chars``, where there is one,
     follows the text. Documents that the mix leaves out are gone. Rows that
     repeat a doc_id share its draws.
     """
@@ -121,7 +122,10 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     )
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = lambda p: F.array_join(F.slice(F.col("_words"), (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "")
-    text = F.when(F.size("_words") == F.col("_taken"), F.col("text")).otherwise(F.array_join(F.transform("_parts", part), ""))
+    before = lambda i: F.element_at("_parts", i.cast("int"))  # counts from 1, so this is the part before the i-th from 0
+    gap = lambda p, i: F.when(i == 0, "").when(before(F.greatest(i, F.lit(1)))["first_word"] + before(F.greatest(i, F.lit(1)))["n_words"] < p["first_word"], "\n").otherwise("")
+    pieces = F.transform("_parts", lambda p, i: F.concat(gap(p, i), part(p)))
+    text = F.when(F.size("_words") == F.col("_taken"), F.col("text")).otherwise(F.array_join(pieces, ""))
     mixed = documents.join(taken, "doc_id").withColumn("_words", words).withColumn("text", text)
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
@@ -129,8 +133,12 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
 
 def mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of each document the mix of a source folder takes, beside its source's size and target."""
+    """How much of each document the mix of a source folder takes, beside its source's size and target.
+
+    ``shards`` lists the output shards that its words go to, with the words in each.
+    """
     sizes = document_sizes(read_table(spark, source_dir, "documents"))
     targets = settled(source_targets(sizes))
-    taken = draw_mix(sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return join_lookup(sizes, targets, "source_key").join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    by_shard = draw_mix(sizes, targets).groupBy("doc_id", "shard").agg(F.sum("n_words").alias("n_words"))
+    taken = by_shard.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.array_sort(F.collect_list(F.struct("shard", "n_words"))).alias("shards"))
+    return join_lookup(sizes, targets, "source_key").join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "shards")

@@ -102,6 +102,25 @@ def test_mix_meets_targets(spark):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mix_report_adds_up(spark, data_dir):
+    rows = mixing.mix_report(spark, os.path.join(data_dir, "odd")).collect()
+    assert all(sum(s.n_words for s in r.shards or []) == r.taken <= 3 * r.size for r in rows)
+    assert len({s.shard for r in rows for s in r.shards or []}) == mixing.SHARDS
+
+
+def test_left_out_words_leave_a_line_break(spark):
+    # One source is far above its target, so its documents are taken in part.
+    rows = [(i, " ".join(f"{i}.{k}" for k in range(700)), "a" if i < 2 else "c") for i in range(40)]
+    found = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    cut = 0
+    for r in found:
+        for line in r.text.split("\n"):
+            at = [int(w.split(".")[1]) for w in line.split()]
+            assert at == list(range(at[0], at[0] + len(at)))
+        cut += "\n" in r.text
+    assert cut
+
+
 def test_personal_data_positions(spark):
     # Made-up addresses and numbers.
     texts = ["é a.b@c.de, 10.0.0.1 10.0.0.999 +1 (555) 010-9999", "4111 1111 1111 1111 and 4111 1111 1111 1112", "a@b@c.d_e@f.g", None, "", "1" * 30_000 + "@x.y"]
