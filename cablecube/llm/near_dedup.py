@@ -4,8 +4,10 @@ Every document gets a min-hash signature. Several orders of the signature's
 values are sorted, and in each a document is compared with the neighbours that
 share the longest prefix with it; in crowded regions those are deeper matches
 than in sparse ones. The best candidates are confirmed on the full sets, and
-confirmed links are joined to groups. Documents with equal sets are one item
-throughout, so copies cost nothing.
+confirmed links are joined to groups. Documents that have more neighbours than
+the forest looks at are crowded; those of different groups are then compared
+whenever they share one of their rarest shingles, which every link does.
+Documents with equal sets are one item throughout, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cablecube.llm.common import read_table, settled
@@ -72,10 +74,14 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(least_percent: int):
-    """Propose links among rows sorted by order and key."""
+    """Propose links among rows sorted by order and key; a link to itself marks a crowded row."""
     needed = VALUES * (least_percent / 100 - ESTIMATE_SLACK)
+    beyond = NEIGHBOURS + 1
 
-    def propose(region, doc_id, size, brief) -> pa.RecordBatch | None:
+    def marks(doc_id) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(doc_id), pa.array(np.zeros(len(doc_id), np.int32))], names=["a", "b", "alike"])
+
+    def propose(region, doc_id, size, brief) -> Iterator[pa.RecordBatch]:
         n = len(doc_id)
         alike = np.zeros((n, 2 * NEIGHBOURS), np.uint8)
         for k in range(1, min(NEIGHBOURS, n - 1) + 1):
@@ -88,13 +94,16 @@ def _neighbours(least_percent: int):
             alike[i, k - 1] = equal
             alike[i + k, NEIGHBOURS + k - 1] = equal
         best = np.argsort(-alike.astype(np.int16), axis=1, kind="stable")[:, :PROPOSED]
+        crowded = (alike >= needed).sum(axis=1) > PROPOSED
+        far = region[beyond:] == region[:-beyond]
+        crowded[:-beyond] |= far
+        crowded[beyond:] |= far
+        yield marks(doc_id[crowded])
         row, pick = np.nonzero(np.take_along_axis(alike, best, 1) >= needed)
-        if not len(row):
-            return None
         step = best[row, pick]
         other = np.where(step < NEIGHBOURS, row + step + 1, row - (step - NEIGHBOURS) - 1)
         a, b = doc_id[row], doc_id[other]
-        return pa.RecordBatch.from_arrays(
+        yield pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike[row, step].astype(np.int32))], names=["a", "b", "alike"]
         )
 
@@ -112,9 +121,12 @@ def _neighbours(least_percent: int):
             ]
             if held:
                 rows = [np.concatenate(pair) for pair in zip(held, rows)]
-            if found := propose(*rows):
-                yield found
-            held = [column[-NEIGHBOURS:] for column in rows]  # the next batch's first rows have neighbours here
+            else:  # the first region may begin in another task
+                yield marks(rows[1][:NEIGHBOURS][rows[0][:NEIGHBOURS] == rows[0][0]])
+            yield from propose(*rows)
+            held = [column[-beyond:] for column in rows]  # the next batch's first rows have neighbours here
+        if held:  # and the last one may go on in another
+            yield marks(held[1][held[0] == held[0][-1]])
 
     return run
 
@@ -146,6 +158,42 @@ def _confirmed(documents: DataFrame, candidates: DataFrame, width: int, least_pe
     return settled(pairs.mapInArrow(compare, "a long, b long"))
 
 
+def _crowded_candidates(documents: DataFrame, crowded: DataFrame, width: int, least_percent: int) -> DataFrame:
+    """Pairs of crowded documents of different groups that can be similar enough.
+
+    Shingles are ordered by how many crowded documents have them. Sets that share
+    ``least_percent`` percent of their union share a shingle among the first of
+    each, so only those are joined. Within the largest group that has a shingle
+    no pairs are made.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, group, text in zip(*(column.to_pylist() for column in batch.columns)):
+                items = shingle_set(text, width).astype(np.int64)
+                for i in range(0, len(items), 65536):
+                    part = items[i : i + 65536]
+                    ids = [pa.array(np.full(len(part), value, np.int64)) for value in (doc_id, group, len(items))]
+                    yield pa.RecordBatch.from_arrays([*ids, pa.array(part)], names=["doc_id", "group", "size", "shingle"])
+
+    texts = documents.select("doc_id", "text").join(crowded, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "group", "text")
+    rows = settled(texts.mapInArrow(shingles, "doc_id long, group long, size long, shingle long"))
+    # A shingle that all its documents of one group share, or one document alone has, links nothing.
+    holders = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = rows.join(holders, "shingle")
+    order = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    # Counted from the most common one: how many shingles of the set, this one included, are still to come.
+    first = settled(shared.withColumn("left", F.row_number().over(order)).where(F.col("left") * 100 >= F.col("size") * least_percent).drop("holders"))
+    by_group = first.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = by_group.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    ends = first.join(mixed.select("shingle", F.col("most.group").alias("largest")), "shingle")
+    one = ends.where("group != largest").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "size", "left")))
+    pairs = one.join(ends, "shingle").where(F.col("a_group") != F.col("group"))
+    most_shared = F.least("left", "a_left")
+    possible = pairs.where(most_shared * (100 + least_percent) >= (F.col("size") + F.col("a_size")) * least_percent)
+    return possible.select(F.least("a_doc_id", "doc_id").alias("a"), F.greatest("a_doc_id", "doc_id").alias("b")).distinct()
+
+
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between groups in place of links between their members; links within a group go."""
     for end in ("a", "b"):
@@ -154,6 +202,14 @@ def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
     return links.where("a_group != b_group")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups, joined where links connect them."""
+    between = connected_components(_contracted(links, groups).select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+    nodes = groups.unionByName(between.join(groups, "node", "left_anti"))
+    roots = between.select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return settled(nodes.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component")))
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, least_percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -170,21 +226,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, least_percent: i
     forest = distinct.select("doc_id", "n_shingles", "signature").mapInArrow(_orders, "order int, sort_key binary, doc_id long, n_shingles long, brief binary")
     # Equal keys are told apart by doc_id, so a crowded region spans several tasks.
     ranged = forest.repartitionByRange("order", "sort_key", "doc_id").sortWithinPartitions("order", "sort_key", "doc_id")
-    proposed = ranged.mapInArrow(_neighbours(least_percent), "a long, b long, alike int").where("a != b")
-    candidates = settled(proposed.groupBy("a", "b").agg(F.max("alike").alias("alike")))
+    proposed = settled(ranged.mapInArrow(_neighbours(least_percent), "a long, b long, alike int").groupBy("a", "b").agg(F.max("alike").alias("alike")))
+    candidates = proposed.where("a != b")
 
     # First each document's best candidate, which joins most groups; then only what still connects different groups.
     ends = candidates.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("end"))
     best = settled(ends.groupBy("end").agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.a", "best.b").distinct())
-    links = _confirmed(documents, best, width, least_percent)
-    groups = connected_components(links)
+    groups = connected_components(_confirmed(documents, best, width, least_percent))
     open_links = settled(_contracted(candidates.join(best, ["a", "b"], "left_anti"), groups).select("a", "b"))
-    more = _contracted(_confirmed(documents, open_links, width, least_percent), groups)
-    merged = connected_components(more.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-    groups = groups.unionByName(merged.join(groups, "node", "left_anti"))
-    final = groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("root")), "component", "left").select(
-        F.col("node").alias("item"), F.coalesce("root", "component").alias("root")
-    )
+    groups = _merged(groups, _confirmed(documents, open_links, width, least_percent))
+    crowded = proposed.where("a = b").select(F.col("a").alias("node")).join(groups, "node", "left")
+    crowded = crowded.select(F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("group"))
+    rest = settled(_crowded_candidates(documents, crowded, width, least_percent))
+    final = _merged(groups, _confirmed(documents, rest, width, least_percent)).select(F.col("node").alias("item"), F.col("component").alias("root"))
     named = items.join(final, "item", "left").select("key", "sum", "n_shingles", F.coalesce("root", "item").alias("root"))
     found = sketches.drop("signature").join(named, ["key", "sum", "n_shingles"], "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))

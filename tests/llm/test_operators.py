@@ -78,6 +78,37 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in found.items())
 
 
+def test_crowded_documents_lose_no_link(spark):
+    """One form filled in with different words: all alike, some more than the asked share."""
+    draw = random.Random(8)
+    form = [f"f{i}" for i in range(100)]
+    fill = lambda words, n: [f"w{draw.random()}" if i in places else w for places in [set(draw.sample(range(len(words)), n))] for i, w in enumerate(words)]
+    rows = [form, *(fill(form, draw.randint(1, 8)) for _ in range(150))]
+    rows += [fill(row, 1) for row in rows[:50]]
+    sets = [set(shingle_set(" ".join(row), 4).tolist()) for row in rows]
+    documents = spark.createDataFrame([(i, " ".join(row)) for i, row in enumerate(rows)], "doc_id long, text string")
+    group = lambda i: 1000 if i % 3 == 0 else i  # some are joined already
+    crowded = spark.createDataFrame([(i, group(i)) for i in range(len(rows))], "doc_id long, group long")
+    pairs = {(r.a, r.b) for r in near_dedup._crowded_candidates(documents, crowded, 4, 80).collect()}
+    links = {
+        (i, j) for j in range(len(rows)) for i in range(j)
+        if group(i) != group(j) and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
+    }
+    assert links and links <= pairs
+    assert all(group(a) != group(b) for a, b in pairs)
+
+
+def test_pairs_in_a_crowd_are_found(spark):
+    draw = random.Random(9)
+    form = [f"f{i}" for i in range(120)]
+    rows = []
+    for i in range(1000):
+        one = [f"w{draw.random()}" if draw.random() < 0.06 else w for w in form]
+        rows += [(2 * i, " ".join(one)), (2 * i + 1, " ".join([*one[:-2], f"x{i}", f"y{i}"]))]
+    found = rows_by_id(near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=4))
+    assert all(found[2 * i].component_id == found[2 * i + 1].component_id for i in range(1000))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 200)] + [(500, 400), (400, 400)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {**{i: 0 for i in range(1, 201)}, 500: 400}
