@@ -14,6 +14,9 @@ from cablecube.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows of a few numbers that one task works through in a second or two.
+ROWS_PER_TASK = 500_000
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,6 +35,20 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def narrowed(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, which has about ``rows`` rows of a few numbers, in as few partitions as those need.
+
+    Links and labels are much smaller than the documents they come from. Without this
+    they would take a task and a file for every partition of those, in every round.
+    """
+    return df.coalesce(rows // ROWS_PER_TASK + 1)
+
+
+def settled_narrowed(df: DataFrame, rows: int) -> DataFrame:
+    """``settled`` and ``narrowed``: one stored partition is known as such, so joins of such tables need no shuffle."""
+    return narrowed(settled(narrowed(df, rows)), rows)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     return F.translate(text, _UPPER, _LOWER)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablecube.llm.common import settled
+from cablecube.llm.common import narrowed, settled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,8 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             return stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = state
-        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        stars = narrowed(stars, state[0])
+        both = narrowed(stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v"))), state[0])
         large = both.where("v > u").join(smallest(both), "u").select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
+        large = narrowed(large, state[0])
         lower = smallest(large)
         small = large.join(lower, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = settled(small.unionByName(lower.select("u", F.col("m").alias("v"))).distinct())
+        stars = settled(narrowed(narrowed(small.unionByName(lower.select("u", F.col("m").alias("v"))), state[0]).distinct(), state[0]))
