@@ -177,7 +177,10 @@ def overlapping_pairs_of(subscriptions: DataFrame) -> DataFrame:
     months it covers, and the other is keyed by its start month: an
     equi-join on (subscriber, month) finds exactly the pairs where the later
     start falls inside the earlier term, so candidate pairs track the
-    overlaps found instead of every pair of a subscriber's terms.
+    overlaps found instead of every pair of a subscriber's terms. Only
+    subscribers with several terms have months made for them. Spark takes
+    the months for as small as the terms and would broadcast them; the
+    merge join keeps them out of the driver.
     """
     terms = _valid_terms(subscriptions).select("subscriber_id", "subscription_id", "start_date", "end_date")
     horizon = terms.agg(F.max("start_date")).first()[0]
@@ -185,8 +188,9 @@ def overlapping_pairs_of(subscriptions: DataFrame) -> DataFrame:
         return subscriptions.sparkSession.createDataFrame(
             [], "subscriber_id bigint, subscription_id_a bigint, subscription_id_b bigint, overlap_start date, overlap_end date"
         )
+    several = terms.groupBy("subscriber_id").count().where("count > 1")
     last = F.least(F.coalesce(F.col("end_date"), F.lit(horizon)), F.lit(horizon))
-    earlier = terms.select(
+    earlier = terms.join(several.hint("merge"), "subscriber_id", "left_semi").select(
         "subscriber_id",
         F.col("subscription_id").alias("id_a"),
         F.col("start_date").alias("start_a"),
@@ -202,7 +206,7 @@ def overlapping_pairs_of(subscriptions: DataFrame) -> DataFrame:
     )
     first_is_a = (F.col("start_a") < F.col("start_b")) | ((F.col("start_a") == F.col("start_b")) & (F.col("id_a") < F.col("id_b")))
     inside = F.col("end_a").isNull() | (F.col("start_b") <= F.col("end_a"))
-    pairs = earlier.join(later, ["subscriber_id", "_m"]).where(first_is_a & inside)
+    pairs = earlier.hint("merge").join(later, ["subscriber_id", "_m"]).where(first_is_a & inside)
     return pairs.select(
         "subscriber_id",
         F.least("id_a", "id_b").alias("subscription_id_a"),

@@ -82,3 +82,9 @@ def test_rows_of_one_reference_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_months_of_terms_are_not_broadcast(spark, sf0001, capsys):
+    """They are many more than the subscriptions, by whose size Spark would judge them."""
+    plan = _plan(subscriptions.overlapping_subscriptions(spark, sf0001), capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
