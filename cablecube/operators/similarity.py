@@ -2,40 +2,63 @@
 
 from __future__ import annotations
 
+import functools
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cablecube.operators.keys import assign_dense_keys
+from cablecube.sources.store import ensure_checkpoint_dir
+
+_KEY = ["i1", "i2", "i3"]
+
+
+def _choices(sets: DataFrame, start: Column, width: int) -> DataFrame:
+    """Every choice of ``width`` of a set's first ``start`` items, in order, and the place of its last item."""
+    found = sets.select("*", start.alias("start"), F.lit(-1).alias("at"), *[F.lit(0).alias(i) for i in _KEY])
+    for i in _KEY[:width]:
+        rest = F.slice("items", F.col("at") + 2, F.col("start") - F.col("at") - 1)
+        found = found.drop(i).select("*", F.posexplode(rest).alias("skipped", i)).withColumn("at", F.col("at") + F.col("skipped") + 1).drop("skipped")
+    return found.select("name", "items", "size", "at", F.lit(width).alias("width"), *_KEY)
+
 
 def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     """a, b and similarity of sets whose intersection is at least ``least`` of their union.
 
     ``sets`` has a unique ``name`` and ``items``, an array without repeats. Each set's
     items are put in one order, rarest first. Two sets that are similar enough share
-    an item among the first few of both, so only sets that meet there are compared,
-    and only if their sizes and what follows the shared item still allow it. Each
-    pair comes once, with a < b.
+    several items among the first few of both, so only sets that have the same three
+    there are compared; any one item is in far more sets. Tiny sets, and large ones with
+    too many choices of three, meet at one or two items. A pair is compared where the
+    first items it shares meet, and comes once, with a < b.
     """
     share = Fraction(str(least))
     top, bottom = share.numerator, share.denominator
     counts = sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    placed = sets.select("name", F.explode("items").alias("item")).join(counts, "item")
-    ordered = placed.groupBy("name").agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "item"))), lambda x: x.item).alias("items"))
-    size = ordered.withColumn("size", F.size("items"))
-    start = size.withColumn("start", F.expr(f"slice(items, 1, cast(size - (size * {top} + {bottom - 1}) div {bottom} + 1 as int))"))
-    entries = start.select("name", "items", "size", "start", F.posexplode("start").alias("at", "item"))
-    side = lambda x: entries.select("item", *[F.col(c).alias(f"{x}_{c}") for c in ("name", "items", "size", "start", "at")])
-    shared_most = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
+    ranks = assign_dense_keys(counts, ["n", "item"], "rank").select("item", F.col("rank").cast("int").alias("rank"))
+    placed = sets.select("name", F.explode("items").alias("item")).join(ranks, "item")
+    ensure_checkpoint_dir(sets.sparkSession)
+    ordered = placed.groupBy("name").agg(F.sort_array(F.collect_list("rank")).alias("items")).withColumn("size", F.size("items")).checkpoint()
+
+    # Items that a set of n shares at least with one as large or larger, and how many of them a pair meets at.
+    shared_least = lambda n: f"cast(({2 * top} * {n} + {top + bottom - 1}) div {top + bottom} as int)"
+    width = lambda n: f"least({shared_least(n)}, CASE WHEN {n} <= 24 THEN 3 WHEN {n} <= 48 THEN 2 ELSE 1 END)"
+    smallest = f"cast(({top} * size + {bottom - 1}) div {bottom} as int)"
+    widths = range(1, len(_KEY) + 1)
+    smaller = [_choices(ordered.where(f"{width('size')} = {w}"), F.expr(f"size - {shared_least('size')} + {w}"), w) for w in widths]
+    larger = [_choices(ordered.where(f"exists(sequence({smallest}, size), n -> {width('n')} = {w})"), F.expr(f"size - {smallest} + {w}"), w) for w in widths]
+    side = lambda x, parts: functools.reduce(DataFrame.unionByName, parts).select(*_KEY, *[F.col(c).alias(f"{x}_{c}") for c in ("name", "items", "size", "at", "width")])
+
+    shared = F.array_intersect("a_items", "b_items")
+    sizes = F.col("a_size") + F.col("b_size")
+    shared_most = F.col("a_width") + F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at")) - 1
     possible = (
-        (F.col("a_name") < F.col("b_name"))
-        & (F.least("a_size", "b_size") * bottom >= F.greatest("a_size", "b_size") * top)
-        & (shared_most * (top + bottom) >= (F.col("a_size") + F.col("b_size")) * top)
-        # The pair counts only at the first item that both starts share.
-        & (F.element_at(F.array_intersect("a_start", "b_start"), 1) == F.col("item"))
-    )
-    shared = F.size(F.array_intersect("a_items", "b_items"))
-    compared = side("a").join(side("b"), "item").where(possible).select("a_name", "b_name", shared.alias("_shared"), (F.col("a_size") + F.col("b_size") - shared).alias("_all"))
-    return compared.where(F.col("_shared") * bottom >= F.col("_all") * top).select(
-        F.col("a_name").alias("a"), F.col("b_name").alias("b"), (F.col("_shared") / F.col("_all")).alias("similarity")
+        ((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_name") < F.col("b_name"))))
+        & (F.col("a_size") * bottom >= F.col("b_size") * top)
+        & (shared_most * (top + bottom) >= sizes * top)
     )
+    similar = (F.size(shared) * (top + bottom) >= sizes * top) & (F.slice(shared, 1, F.col("a_width")) == F.slice(F.array(*_KEY), 1, F.col("a_width")))
+    # The choices are many more than the sets, which Spark does not foresee when it picks what to broadcast.
+    found = side("a", smaller).hint("merge").join(side("b", larger), _KEY).where(possible & similar)
+    return found.select(F.least("a_name", "b_name").alias("a"), F.greatest("a_name", "b_name").alias("b"), (F.size(shared) / (sizes - F.size(shared))).alias("similarity"))

@@ -3,6 +3,8 @@ and filters and column pruning reach the Parquet scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cablecube.plans import billing, cube, quality, receivables, rentals, reports, subscriptions, warehouse
@@ -88,3 +90,12 @@ def test_months_of_terms_are_not_broadcast(spark, sf0001, capsys):
     """They are many more than the subscriptions, by whose size Spark would judge them."""
     plan = _plan(subscriptions.overlapping_subscriptions(spark, sf0001), capsys)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_names_meet_at_several_parts(spark, capsys):
+    """Any one part is in so many names that the names sharing it could not all be compared."""
+    from cablecube.operators.similarity import similar_sets
+
+    sets = spark.createDataFrame([("a", [1, 2, 3, 4]), ("b", [1, 2, 3, 5])], "name string, items array<int>")
+    plan = _plan(similar_sets(sets, 0.6), capsys)
+    assert re.search(r"SortMergeJoin \[\w+#\d+, \w+#\d+, \w+#\d+\]", plan) and "Broadcast" not in plan
