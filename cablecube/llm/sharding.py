@@ -27,14 +27,14 @@ _LABELS = 8
 _SALTS = 64
 
 
-#: Words that make a line a link, and links that a document has at most: its lines lowest by hash.
-LINK_WORDS, LINKS = 8, 4
+#: Words that make a line a link.
+LINK_WORDS = 8
 
 
 def line_links(text: Column) -> Column:
-    """Hashes of the lines that link a text to others, an array."""
+    """Hashes of all lines that link a text to others, an array without repeats."""
     words = F.filter(F.split(text, "\n"), lambda line: F.size(F.split(line, " ", LINK_WORDS)) == LINK_WORDS)
-    return F.slice(F.array_sort(F.array_distinct(F.transform(words, lambda line: F.xxhash64(line)))), 1, LINKS)
+    return F.array_distinct(F.transform(words, lambda line: F.xxhash64(line)))
 
 
 def spread_labels(links: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
