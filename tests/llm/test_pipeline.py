@@ -48,3 +48,13 @@ def test_stages_keep_columns_and_take_empty_tables(spark, folder):
         assert kept.columns == documents.columns and 0 < kept.count()
         assert stage(spark, documents.limit(0), folder).isEmpty()
     assert corpus_pipeline.sharded(spark, documents.limit(0), folder).isEmpty()
+
+
+def test_last_stage_links_by_any_line(spark):
+    # Made-up documents of 20 lines of their own; families of 8 share one more.
+    line = lambda *key: F.concat_ws(" ", *[F.concat(F.lit("w"), F.pmod(F.xxhash64(*key, F.lit(i)), F.lit(997))) for i in range(12)])
+    family = F.pmod("doc_id", F.lit(300))
+    documents = spark.range(2400).withColumnRenamed("id", "doc_id").withColumn("text", F.concat_ws("\n", *[line("doc_id", F.lit(-j - 1)) for j in range(20)], line(family)))
+    shards = corpus_pipeline.sharded(spark, documents, "").groupBy(family.alias("family")).agg(F.count_distinct("shard").alias("shards"))
+    # Families are cut only where shards meet.
+    assert shards.where("shards > 1").count() < 24
