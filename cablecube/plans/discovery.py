@@ -35,30 +35,38 @@ _DECLARED = {(f"{child}.{column}", f"{parent}.{key}") for child, column, parent,
 def undeclared_references_of(tables: dict[str, DataFrame], min_share: float = 0.99) -> DataFrame:
     """Columns whose values occur in the first column of a table, declared as references or not.
 
-    Every value is listed once with the columns and keys that hold it, so all
-    columns are compared with all keys in one pass and no two columns are joined.
+    Every value of a column is counted once. A value's keys are the bits of one
+    number (so at most 64 tables), which its columns meet in a single join.
     """
     share = Fraction(str(min_share))
-    listed = []
+    keys = [f"{name}.{rows.columns[0]}" for name, rows in tables.items()]
+    names, listed = list(keys), []  # columns by number, keys first
     for name, rows in tables.items():
-        numbers = [f.name for f in rows.schema.fields if f.dataType.simpleString() in ("int", "bigint") or f.name == rows.columns[0]]
-        entries = [F.struct(F.lit(f"{name}.{c}").alias("column"), F.lit(c == rows.columns[0]).alias("is_key"), F.col(c).cast("bigint").alias("value")) for c in numbers]
+        numbers = [f.name for f in rows.schema.fields[1:] if f.dataType.simpleString() in ("int", "bigint")]
+        places = {rows.columns[0]: keys.index(f"{name}.{rows.columns[0]}"), **{c: len(names) + i for i, c in enumerate(numbers)}}
+        names += [f"{name}.{c}" for c in numbers]
+        entries = [F.struct(F.lit(place).alias("place"), F.col(c).cast("bigint").alias("value")) for c, place in places.items()]
         listed.append(rows.distinct().select(F.inline(F.array(*entries))))
-    counts = functools.reduce(DataFrame.unionByName, listed).where("value IS NOT NULL").groupBy("column", "is_key", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = functools.reduce(DataFrame.unionByName, listed).where("value IS NOT NULL").groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
     ensure_checkpoint_dir(counts.sparkSession)
     counts = counts.checkpoint()
-    totals = counts.groupBy("column", "is_key").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("values"))  # one row a column
-    held = counts.groupBy("value").agg(F.collect_list(F.struct("column", "is_key", "n")).alias("in"))  # at most one entry a column
-    pairs = held.select(F.explode(F.filter("in", lambda x: ~x.is_key)).alias("c"), F.filter("in", lambda x: x.is_key).alias("keys")).select("c.column", "c.n", F.explode("keys.column").alias("key"))
-    found = pairs.groupBy("column", "key").agg(F.sum("n").alias("matched"), F.count(F.lit(1)).alias("common"))
-    columns = totals.where("NOT is_key").select("column", "rows")
-    keys = totals.where("is_key").select(F.col("column").alias("key"), "values")
-    declared = F.concat_ws(">", "column", "key").isin([">".join(pair) for pair in _DECLARED])
+    is_key = F.col("place") < len(keys)
+    named = F.array(*[F.lit(n) for n in names])
+    totals = counts.groupBy("place").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("values"))  # one row a column
+    held = counts.where(is_key).groupBy("value").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))).alias("bits"))
+    met = counts.where(~is_key).join(held, "value").groupBy("place", "bits").agg(F.sum("n").alias("matched"), F.count(F.lit(1)).alias("common"))
+    places = F.array(*[F.lit(i) for i in range(len(keys))])
+    pairs = met.select("place", "matched", "common", F.explode(F.filter(places, lambda i: F.getbit("bits", i) == 1)).alias("key_place"))
+    found = pairs.groupBy("place", "key_place").agg(F.sum("matched").alias("matched"), F.sum("common").alias("common"))
+    columns = totals.where(~is_key).select("place", "rows")
+    sizes = totals.where(is_key).select(F.col("place").alias("key_place"), "values")
+    declared = F.concat_ws(">", "column_name", "key_name").isin([">".join(pair) for pair in _DECLARED])
     return (
-        found.join(columns, "column")
-        .join(keys, "key")
+        found.join(columns, "place")
+        .join(sizes, "key_place")
         .where(F.col("matched") * share.denominator >= F.col("rows") * share.numerator)
-        .select(F.col("column").alias("column_name"), F.col("key").alias("key_name"), (F.col("matched") / F.col("rows")).alias("matched_share"), (F.col("common") / F.col("values")).alias("key_coverage"), declared.alias("declared"))
+        .select(named[F.col("place")].alias("column_name"), named[F.col("key_place")].alias("key_name"), (F.col("matched") / F.col("rows")).alias("matched_share"), (F.col("common") / F.col("values")).alias("key_coverage"))
+        .withColumn("declared", declared)
     )
 
 

@@ -35,6 +35,11 @@ def test_references_equal_a_check_of_every_pair(spark, sf0001, share):
     assert share == 1.0 or declared <= found.keys()
 
 
+def test_references_gather_no_lists_of_columns(spark, sf0001):
+    plan = discovery.undeclared_references(spark, sf0001)._jdf.queryExecution().toString()
+    assert "bit_or" in plan and "collect_list" not in plan
+
+
 def determinants(rows, columns):
     found = []
     for c, dependent in enumerate(columns):
