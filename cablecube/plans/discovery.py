@@ -29,6 +29,8 @@ REFERENCE_TABLES = (
     "archive_invoices",
     "archive_payments",
 )
+#: Rows whose combinations of columns one task looks at.
+ROWS_PER_TASK = 25_000
 _DECLARED = {(f"{child}.{column}", f"{parent}.{key}") for child, column, parent, key in FOREIGN_KEYS}
 
 
@@ -96,6 +98,10 @@ def minimal_determinants(rows: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
     grow by one column a round. A set is looked at for a column only while no part of
     it determines that column, and all sets around one that tells all rows apart do so too.
     """
+    # A row counts once for each of up to a hundred sets in a round, so a task gets few rows.
+    rows = rows.repartition(rows.count() // ROWS_PER_TASK + 1)
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     columns, whole = sorted(rows.columns), rows.distinct().count()
     found: dict[str, list[tuple[str, ...]]] = {c: [] for c in columns}
     counts: dict[tuple[str, ...], int] = {(): min(whole, 1)}

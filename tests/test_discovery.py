@@ -64,6 +64,14 @@ def test_dependencies_equal_brute_force(spark, seed):
     assert sorted(discovery.minimal_determinants(frame)) == sorted(determinants(rows, columns))
 
 
+def test_dependencies_are_counted_in_tasks_of_few_rows(spark, monkeypatch):
+    tasks, count = set(), discovery._distinct_counts
+    monkeypatch.setattr(discovery, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(discovery, "_distinct_counts", lambda rows, sets: tasks.add(rows.rdd.getNumPartitions()) or count(rows, sets))
+    assert discovery.minimal_determinants(spark.range(100).selectExpr("id AS a", "id % 5 AS b").coalesce(1)) == [("b", ("a",))]
+    assert tasks == {11}
+
+
 def test_dependencies_of_the_calendar(spark, sf0001):
     found = {(r.dependent, r.determinant) for r in discovery.attribute_relationships(spark, sf0001).where("dimension = 'dim_date'").collect()}
     assert ("quarter", "month") in found and ("quarter", "month,year") not in found and ("is_weekend", "day_of_week") in found
