@@ -131,14 +131,25 @@ def _neighbours(least_percent: int):
     return run
 
 
-def _confirmed(documents: DataFrame, candidates: DataFrame, width: int, least_percent: int) -> DataFrame:
-    """The candidate links whose full shingle sets are similar enough."""
+def _full_sets(documents: DataFrame, proposed: DataFrame, width: int) -> DataFrame:
+    """doc_id and full shingle set of the documents that any link was proposed for.
+
+    Every round of confirmation reads these, so the texts are not shuffled again for it.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text, width).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
+    wanted = proposed.select(F.col("a").alias("doc_id")).union(proposed.select("b")).distinct()
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return settled(texts.mapInArrow(sets, "doc_id long, shingles binary"))
+
+
+def _confirmed(known: DataFrame, candidates: DataFrame, least_percent: int) -> DataFrame:
+    """The candidate links whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -150,9 +161,6 @@ def _confirmed(documents: DataFrame, candidates: DataFrame, width: int, least_pe
                 good.append(100 * shared >= least_percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    wanted = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    known = settled(texts.mapInArrow(sets, "doc_id long, shingles binary"))
     first = candidates.join(known.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
     pairs = first.join(known.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
     return settled(pairs.mapInArrow(compare, "a long, b long"))
@@ -228,17 +236,18 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, least_percent: i
     ranged = forest.repartitionByRange("order", "sort_key", "doc_id").sortWithinPartitions("order", "sort_key", "doc_id")
     proposed = settled(ranged.mapInArrow(_neighbours(least_percent), "a long, b long, alike int").groupBy("a", "b").agg(F.max("alike").alias("alike")))
     candidates = proposed.where("a != b")
+    known = _full_sets(documents, proposed, width)
 
     # First each document's best candidate, which joins most groups; then only what still connects different groups.
     ends = candidates.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("end"))
     best = settled(ends.groupBy("end").agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.a", "best.b").distinct())
-    groups = connected_components(_confirmed(documents, best, width, least_percent))
+    groups = connected_components(_confirmed(known, best, least_percent))
     open_links = settled(_contracted(candidates.join(best, ["a", "b"], "left_anti"), groups).select("a", "b"))
-    groups = _merged(groups, _confirmed(documents, open_links, width, least_percent))
+    groups = _merged(groups, _confirmed(known, open_links, least_percent))
     crowded = proposed.where("a = b").select(F.col("a").alias("node")).join(groups, "node", "left")
     crowded = crowded.select(F.col("node").alias("doc_id"), F.coalesce("component", "node").alias("group"))
     rest = settled(_crowded_candidates(documents, crowded, width, least_percent))
-    final = _merged(groups, _confirmed(documents, rest, width, least_percent)).select(F.col("node").alias("item"), F.col("component").alias("root"))
+    final = _merged(groups, _confirmed(known, rest, least_percent)).select(F.col("node").alias("item"), F.col("component").alias("root"))
     named = items.join(final, "item", "left").select("key", "sum", "n_shingles", F.coalesce("root", "item").alias("root"))
     found = sketches.drop("signature").join(named, ["key", "sum", "n_shingles"], "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))

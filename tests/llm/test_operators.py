@@ -356,3 +356,13 @@ def test_empty_tables(spark):
         url_rules.judge_pages(pages, url_rules.rules_table(spark, url_rules.CORPUS_RULES)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_rounds_of_confirmation_share_the_full_sets(spark, monkeypatch):
+    calls, full_sets = [], near_dedup._full_sets
+    monkeypatch.setattr(near_dedup, "_full_sets", lambda *a: calls.append(a) or full_sets(*a))
+    texts = [" ".join(f"w{i * 100 + j}" for j in range(60)) for i in range(30)]
+    rows = [(2 * i + c, text + " end" * c) for i, text in enumerate(texts) for c in range(2)]
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in rows}
+    assert len(calls) == 1
