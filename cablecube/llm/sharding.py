@@ -1,10 +1,11 @@
 """Dealing documents to shards so that linked ones meet and sizes stay even.
 
-Documents are linked if their texts are equal or share a line. Labels spread along
-the links: in every round a document takes the label that most of its neighbours
-have, as long as that label has room, until no fewer links are cut. Documents of one
-label then stand together in a line that fills the shards one after the other, so
-labels are cut only where shards meet and every shard has an exact share of the rows.
+Documents are linked if their texts are equal or share a line, however short, that is
+not blank. Labels spread along the links: in every round a document takes the label
+that most of its neighbours have, as long as that label has room, until no fewer links
+are cut. Documents of one label then stand together in a line that fills the shards one
+after the other, so labels are cut only where shards meet and every shard has an exact
+share of the rows.
 
 Large groups of equal texts are few; they are placed before the line, largest first,
 each in the fullest shard that has room for all of it. A group that no shard has
@@ -27,14 +28,10 @@ _LABELS = 8
 _SALTS = 64
 
 
-#: Words that make a line a link.
-LINK_WORDS = 8
-
-
 def line_links(text: Column) -> Column:
-    """Hashes of all lines that link a text to others, an array without repeats."""
-    words = F.filter(F.split(text, "\n"), lambda line: F.size(F.split(line, " ", LINK_WORDS)) == LINK_WORDS)
-    return F.array_distinct(F.transform(words, lambda line: F.xxhash64(line)))
+    """Hashes of all lines of a text that are not blank, an array without repeats."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
 def spread_labels(links: DataFrame, sizes: DataFrame, most: int) -> DataFrame:

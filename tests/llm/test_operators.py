@@ -232,6 +232,17 @@ def test_any_line_links_documents(spark):
     assert sum(len(set(s)) > 1 for s in held.values()) < 24
 
 
+def test_short_lines_link_documents(spark):
+    # Invented documents: a long line of their own, and one of two words that a family of 8 shares.
+    line = lambda *key: " ".join(f"w{zlib.crc32(repr((*key, i)).encode()) % 997}" for i in range(12))
+    texts = [f"{line('own', i)}\n\nfamily {i % 300}\n \r" for i in range(2400)]
+    held: dict = {}
+    for r in sharding.document_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect():
+        held.setdefault(r.doc_id % 300, []).append(r.shard)
+    # Families are cut only where shards meet.
+    assert sum(len(set(s)) > 1 for s in held.values()) < 24
+
+
 def test_leaks(spark, documents):
     # Invented benchmark items; one is quoted with a word changed, one only in part.
     items = ["Which river runs past the old mill near Torvald? The Senna runs past the mill.", "How many lamps light the long pier at dusk? Forty lamps light the pier."]
