@@ -96,7 +96,9 @@ def unbilled_usage_of(rentals: DataFrame, subscriptions: DataFrame, groups: Data
         F.count(F.lit(1)).alias("rentals_count"), F.sum("amount").cast(SUM_TYPE).alias("unbilled_amount")
     )
     invoices = invoices_of(billing_terms_of(subscriptions, groups), rentals, as_of)
-    billed = invoices.select("subscriber_id", F.col("invoice_date").alias("month")).distinct()
+    # Removing repeated months would hold all months of a task's subscriptions in memory; a merge join needs neither
+    # that nor, as a broadcast would, the months of all subscriptions at once.
+    billed = invoices.select("subscriber_id", F.col("invoice_date").alias("month")).hint("merge")
     return usage.join(billed, ["subscriber_id", "month"], "left_anti")
 
 

@@ -54,6 +54,14 @@ def test_cube_scan_reads_only_needed_columns(spark, sf0001, capsys):
     assert "subscriber_id" not in plan
 
 
+def test_billed_months_are_not_gathered(spark, sf0001, capsys):
+    """The months of all subscriptions are neither grouped before they move nor broadcast."""
+    plan = _plan(rentals.unbilled_usage(spark, sf0001), capsys)
+    above = plan[: plan.index("Generate explode(sequence")].splitlines()
+    moved = max(i for i, line in enumerate(above) if "Exchange" in line)
+    assert "Exchange hashpartitioning" in above[moved] and not [line for line in above[moved:] if "Aggregate" in line], plan
+
+
 def test_payment_copies_are_removed_by_hash(spark, sf0001, capsys):
     from cablecube.plans.facts import distinct_payments_with_method
     from cablecube.sources.tables import scan_table
