@@ -156,26 +156,34 @@ def register_warehouse(store: TableStore, namespace: str) -> None:
 
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:
-    """Type, rows, NULLs, exact distinct values and range of every column of a table."""
-    counts = [F.count(F.lit(1)).alias("_rows")]
+    """Type, rows, NULLs, exact distinct values and range of every column of a table.
+
+    Each column is counted by value on its own, so a task holds the values of one column at a time.
+    """
     profiles = []
     for i, field in enumerate(rows.schema.fields):
-        c = F.col(field.name)
-        counts += [F.count(c).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}"), F.min(c).cast("string").alias(f"_a{i}"), F.max(c).cast("string").alias(f"_z{i}")]
+        values = rows.groupBy(F.col(field.name).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        none = F.lit(0).cast("bigint")
         profiles.append(
-            F.struct(
+            values.agg(
+                F.coalesce(F.sum("_n"), none).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), none).alias("null_count"),
+                F.count("_value").alias("distinct_count"),
+                F.min("_value").cast("string").alias("min_value"),
+                F.max("_value").cast("string").alias("max_value"),
+            ).select(
                 F.lit(name).alias("table_name"),
                 F.lit(field.name).alias("column_name"),
                 F.lit(i + 1).alias("position"),
                 F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.col("_rows").alias("row_count"),
-                (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                F.col(f"_d{i}").alias("distinct_count"),
-                F.col(f"_a{i}").alias("min_value"),
-                F.col(f"_z{i}").alias("max_value"),
+                "row_count",
+                "null_count",
+                "distinct_count",
+                "min_value",
+                "max_value",
             )
         )
-    return rows.agg(*counts).select(F.inline(F.array(*profiles)))
+    return functools.reduce(DataFrame.unionByName, profiles)
 
 
 def warehouse_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,6 +69,21 @@ def test_profile_reads_the_warehouse_by_name(spark, sf0001):
     assert profile["fact_orders", "order_id"].distinct_count == counts["fact_orders"]
 
 
+def test_profile_counts_columns_one_by_one(spark, capsys):
+    rows = spark.createDataFrame([(1, "b", True), (1, None, None), (3, "a", None), (None, "b", None)], "id bigint, name string, flag boolean")
+    profile = inventory.column_profile("t", rows)
+    assert [tuple(r)[1:] for r in profile.orderBy("position").collect()] == [
+        ("id", 1, "bigint", 4, 1, 2, "1", "3"),
+        ("name", 2, "string", 4, 1, 2, "a", "b"),
+        ("flag", 3, "boolean", 4, 3, 1, "true", "true"),
+    ]
+    assert [tuple(r)[4:] for r in inventory.column_profile("t", rows.limit(0)).collect()] == [(0, 0, 0, None, None)] * 3
+    # Distinct values of several columns in one aggregate would repeat every row for each column.
+    capsys.readouterr()
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_taken_names_are_refused(spark):
     store = TableStore(spark, fresh_folder(spark, "test-insert"))
     rows = lambda *r: spark.createDataFrame([(i, name, Decimal("1"), None) for i, name in r], OPERATIONAL_SCHEMAS["channel_groups"])
