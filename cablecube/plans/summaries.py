@@ -7,12 +7,10 @@ that saves most rows over all questions is stored next.
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cablecube.functions.dates import date_from_key
+from cablecube.functions.dates import date_from_key, date_key
 from cablecube.operators.cube import ORDER_MEASURES, aggregate, reaggregate
 from cablecube.operators.lookups import distinct_by_key
 from cablecube.plans.facts import order_fact_rows
@@ -48,18 +46,50 @@ def _columns(grouping: Grouping) -> list[Column]:
     return columns + [F.col(c) for c in {"movie": ["movie_id", "genre"], "genre": ["genre"], "all": []}[movie]]
 
 
+def _pair_rows(finest: DataFrame) -> dict[Grouping, int]:
+    """Rows of the summaries by subscriber and movie and by subscriber and genre.
+
+    These pairs have few rows each. All rows move once, are sorted by day within
+    each pair, and a row counts for every level at which it begins a new period.
+    """
+    rows = finest.select(F.coalesce(date_key("period"), F.lit(0)).alias("_day"), "subscriber_id", "genre", "movie_id").repartition("subscriber_id", "genre")
+    period = {
+        "day": "{0}",
+        "month": "{0} div 100",
+        "quarter": "{0} div 10000 * 4 + ({0} div 100 % 100 + 2) div 3",
+        "year": "{0} div 10000",
+    }
+    begins = {}
+    for movie, keys in {"genre": ["subscriber_id", "genre"], "movie": ["subscriber_id", "genre", "movie_id"]}.items():
+        last = f"_last_{movie}"
+        rows = rows.withColumn(last, F.lag("_day").over(Window.partitionBy(*keys).orderBy("_day")))
+        for level, p in period.items():
+            begins[level, "subscriber", movie] = F.expr(f"{last} IS NULL OR {p.format('_day')} != {p.format(last)}")
+        begins["all", "subscriber", movie] = F.col(last).isNull()
+    return dict(zip(begins, rows.agg(*[F.count_if(b) for b in begins.values()]).first()))
+
+
 def summary_rows(finest: DataFrame) -> dict[Grouping, int]:
     """Rows of a summary by every grouping.
 
-    For each combination of subscribers and movies the distinct days are gathered,
-    which the calendar bounds, and the coarser periods are counted from them.
+    Of a subscriber, movie or genre, a year is one row with a bit for each of its
+    months and days; the periods are counted from these bits.
     """
-    found = {}
-    for subscriber, movie in product(SUBSCRIBER_LEVELS, MOVIE_LEVELS):
-        days = finest.groupBy(*_columns(("all", subscriber, movie))).agg(F.collect_set("period").alias("days"))
-        at = lambda level: F.array_distinct(F.transform("days", lambda d: F.trunc(d, level)))
-        sizes = [F.size("days") if level == "day" else F.lit(1) if level == "all" else F.size(at(level)) for level in DATE_LEVELS]
-        row = days.where(F.size("days") > 0).agg(*[F.sum(s.cast("bigint")) for s in sizes]).first()
+    two_months = F.expr("shiftleft(1L, (month(period) - 1) % 2 * 31 + day(period) - 1)")
+    days = [F.bit_or(F.when(F.expr(f"(month(period) - 1) div 2 = {i}"), two_months).otherwise(F.lit(0).cast("bigint"))).alias(f"_d{i}") for i in range(6)]
+    months = F.bit_or(F.expr("shiftleft(1, month(period) - 1)")).alias("_m")
+    # No period at all counts as one period of every level.
+    sizes = {
+        "day": F.greatest(F.expr(" + ".join(f"bit_count(_d{i})" for i in range(6))), F.lit(1)),
+        "month": F.coalesce(F.bit_count("_m"), F.lit(1)),
+        "quarter": F.coalesce(F.expr("bit_count((_m | shiftright(_m, 1) | shiftright(_m, 2)) & 585)"), F.lit(1)),  # 585: the first month of each quarter
+        "year": F.lit(1),
+    }
+    found = _pair_rows(finest)
+    for subscriber, movie, keys in [("subscriber", "all", ["subscriber_id"]), ("all", "movie", ["movie_id"]), ("all", "genre", ["genre"]), ("all", "all", [])]:
+        years = finest.groupBy(*keys, F.year("period").alias("_y")).agg(*days, months)
+        members = years.groupBy(*keys).agg(*[F.sum(size).alias(level) for level, size in sizes.items()]).where(F.col("year") > 0)
+        row = members.agg(*[F.sum(level) for level in sizes], F.count(F.lit(1))).first()
         found |= {(level, subscriber, movie): n or 0 for level, n in zip(DATE_LEVELS, row)}
     return found
 

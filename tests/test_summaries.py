@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import product
 
 import pytest
@@ -57,3 +58,11 @@ def test_no_orders(spark, stored, tmp_path):
     _, _, t = stored
     chosen = summaries.store_summaries(TableStore(spark, str(tmp_path / "none")), t["rentals"].limit(0), t["movies"])
     assert chosen == [(summaries.FINEST, 0, 0)]
+
+
+def test_rows_over_years_and_without_a_date(spark):
+    """Periods of one combination fall in any months of several years, or have no date."""
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=n) for n in range(0, 800, 13)] + [dt.date(2024, 2, 29), dt.date(2024, 12, 31), None]
+    finest = spark.createDataFrame([(d, n % 3 or None, n % 5, "ab"[n % 5 % 2]) for d in days for n in range(7)], "period date, subscriber_id bigint, movie_id bigint, genre string").distinct()
+    wanted = {g: finest.select(F.lit(1), *summaries._columns(g)).distinct().count() for g in GROUPINGS}
+    assert summaries.summary_rows(finest) == wanted
