same_person_accounts: match choices of name parts without carrying the parts

Symptom: The shuffle before the comparison of names was hundreds of times the size of the subscribers read.
Evidence: 13.4 million choices of three parts were shuffled for 150,000 subscribers, each with the name and all its parts: 446 of 479 MB.
Fix: A choice carries its name's number, size and a 64-bit sum of its parts, which rules out most pairs; only the rest are compared part by part.
Effect: at 1 GB of input CPU 1331 -> 1009 s, shuffle 10.36 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 168 -> 352 MB; at 6 GB of input CPU 15478 -> 5346 s, shuffle 53.82 -> 47.66 GB, spill 0.66 -> 0.66 GB, read 0.56 -> 0.56 GB, longest task 157 -> 38 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1499 -> 1114 s, shuffle 10.36 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 168 -> 352 MB.

@@ -15,12 +15,12 @@ _KEY = ["i1", "i2", "i3"]
 
 
 def _choices(sets: DataFrame, start: Column, width: int) -> DataFrame:
-    """Every choice of ``width`` of a set's first ``start`` items, in order, and the place of its last item."""
+    """Every choice of ``width`` of a set's first ``start`` items, in order. The other items stay behind."""
     found = sets.select("*", start.alias("start"), F.lit(-1).alias("at"), *[F.lit(0).alias(i) for i in _KEY])
     for i in _KEY[:width]:
         rest = F.slice("items", F.col("at") + 2, F.col("start") - F.col("at") - 1)
         found = found.drop(i).select("*", F.posexplode(rest).alias("skipped", i)).withColumn("at", F.col("at") + F.col("skipped") + 1).drop("skipped")
-    return found.select("name", "items", "size", "at", F.lit(width).alias("width"), *_KEY)
+    return found.select(*_KEY, "id", "size", "marks")
 
 
 def similar_sets(sets: DataFrame, least: float) -> DataFrame:
@@ -30,8 +30,12 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     items are put in one order, rarest first. Two sets that are similar enough share
     several items among the first few of both, so only sets that have the same three
     there are compared; any one item is in far more sets. Tiny sets, and large ones with
-    too many choices of three, meet at one or two items. A pair is compared where the
-    first items it shares meet, and comes once, with a < b.
+    too many choices of three, meet at one or two items.
+
+    A set has many such choices, so they carry its size and a number of 64 bits instead of
+    its items. Every item flips one bit. Items that both sets have cancel out, so the sets
+    differ in at least as many items as bits. Pairs that may be similar by that count are
+    compared item by item. A pair comes once, with a < b.
     """
     share = Fraction(str(least))
     top, bottom = share.numerator, share.denominator
@@ -39,7 +43,9 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     ranks = assign_dense_keys(counts, ["n", "item"], "rank").select("item", F.col("rank").cast("int").alias("rank"))
     placed = sets.select("name", F.explode("items").alias("item")).join(ranks, "item")
     ensure_checkpoint_dir(sets.sparkSession)
-    ordered = placed.groupBy("name").agg(F.sort_array(F.collect_list("rank")).alias("items")).withColumn("size", F.size("items")).checkpoint()
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("rank") % 64)
+    ordered = placed.groupBy("name").agg(F.sort_array(F.collect_list("rank")).alias("items"), F.bit_xor(bit).alias("marks"))
+    ordered = ordered.select(F.monotonically_increasing_id().alias("id"), "*", F.size("items").alias("size")).checkpoint()
 
     # Items that a set of n shares at least with one as large or larger, and how many of them a pair meets at.
     shared_least = lambda n: f"cast(({2 * top} * {n} + {top + bottom - 1}) div {top + bottom} as int)"
@@ -48,17 +54,21 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     widths = range(1, len(_KEY) + 1)
     smaller = [_choices(ordered.where(f"{width('size')} = {w}"), F.expr(f"size - {shared_least('size')} + {w}"), w) for w in widths]
     larger = [_choices(ordered.where(f"exists(sequence({smallest}, size), n -> {width('n')} = {w})"), F.expr(f"size - {smallest} + {w}"), w) for w in widths]
-    side = lambda x, parts: functools.reduce(DataFrame.unionByName, parts).select(*_KEY, *[F.col(c).alias(f"{x}_{c}") for c in ("name", "items", "size", "at", "width")])
+    side = lambda x, parts: functools.reduce(DataFrame.unionByName, parts).select(*_KEY, *[F.col(c).alias(f"{x}_{c}") for c in ("id", "size", "marks")])
 
-    shared = F.array_intersect("a_items", "b_items")
     sizes = F.col("a_size") + F.col("b_size")
-    shared_most = F.col("a_width") + F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at")) - 1
     possible = (
-        ((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_name") < F.col("b_name"))))
+        ((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_id") < F.col("b_id"))))
         & (F.col("a_size") * bottom >= F.col("b_size") * top)
-        & (shared_most * (top + bottom) >= sizes * top)
+        & (F.bit_count(F.col("a_marks").bitwiseXOR(F.col("b_marks"))) * (top + bottom) <= sizes * (bottom - top))
     )
-    similar = (F.size(shared) * (top + bottom) >= sizes * top) & (F.slice(shared, 1, F.col("a_width")) == F.slice(F.array(*_KEY), 1, F.col("a_width")))
     # The choices are many more than the sets, which Spark does not foresee when it picks what to broadcast.
-    found = side("a", smaller).hint("merge").join(side("b", larger), _KEY).where(possible & similar)
-    return found.select(F.least("a_name", "b_name").alias("a"), F.greatest("a_name", "b_name").alias("b"), (F.size(shared) / (sizes - F.size(shared))).alias("similarity"))
+    met = side("a", smaller).hint("merge").join(side("b", larger), _KEY).where(possible).select("a_id", "b_id").distinct()
+    whole = lambda x: ordered.select(*[F.col(c).alias(f"{x}_{c}") for c in ("id", "name", "size", "items")]).hint("merge")
+    shared = F.size(F.array_intersect("a_items", "b_items"))
+    found = met.join(whole("a"), "a_id").join(whole("b"), "b_id").select("a_name", "b_name", sizes.alias("sizes"), shared.alias("shared"))
+    return found.where(F.col("shared") * (top + bottom) >= F.col("sizes") * top).select(
+        F.least("a_name", "b_name").alias("a"),
+        F.greatest("a_name", "b_name").alias("b"),
+        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
+    )

@@ -27,6 +27,21 @@ def test_similar_sets_equal_brute_force(spark, least):
     assert {(r.a, r.b): r.similarity for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_similar_sets_of_many_different_items(spark):
+    """Also sets with more items than a number has bits, one of them empty and one alone."""
+    draw = random.Random(5)
+    sets = {"empty": [], "one": ["i0"]}
+    for i, size in enumerate([3, 8, 15, 30, 70, 140] * 5):
+        first = draw.sample(range(400), size)
+        for part in (0.05, 0.12, 0.2, 0.3):  # of the items changed
+            kept = draw.sample(first, size - round(part * size))
+            sets[f"s{i}_{part}"] = [f"i{x}" for x in kept] + [f"i{x}" for x in draw.sample(range(400, 900), size - len(kept))]
+    found = similar_sets(spark.createDataFrame(list(sets.items()), "name string, items array<string>").repartition(4), 0.6).collect()
+    share = lambda a, b: Fraction(len(set(a) & set(b)), len(set(a) | set(b)) or 1)
+    wanted = {(a, b): float(share(sets[a], sets[b])) for a in sets for b in sets if a < b and share(sets[a], sets[b]) >= Fraction("0.6")}
+    assert {(r.a, r.b): r.similarity for r in found} == wanted and len(found) == len(wanted) > 50
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_statement_in_sql(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"

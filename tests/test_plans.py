@@ -107,3 +107,15 @@ def test_names_meet_at_several_parts(spark, capsys):
     sets = spark.createDataFrame([("a", [1, 2, 3, 4]), ("b", [1, 2, 3, 5])], "name string, items array<int>")
     plan = _plan(similar_sets(sets, 0.6), capsys)
     assert re.search(r"SortMergeJoin \[\w+#\d+, \w+#\d+, \w+#\d+\]", plan) and "Broadcast" not in plan
+
+
+def test_choices_of_parts_move_without_the_whole_name(spark, capsys):
+    """A name has many choices of three parts, so what one of them carries is shuffled that often."""
+    from cablecube.operators.similarity import similar_sets
+
+    sets = spark.createDataFrame([("a", [1, 2, 3, 4]), ("b", [1, 2, 3, 5])], "name string, items array<int>")
+    found = similar_sets(sets, 0.6)
+    capsys.readouterr()
+    found.explain("formatted")
+    moved = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(i1#", capsys.readouterr().out)
+    assert len(moved) == 2 and not any("items" in columns or "name" in columns for columns in moved)
